@@ -1,0 +1,63 @@
+"""Keyed upsert of batches into a Parquet table, keeping each key's newest row.
+
+The target is stored partitioned by a hash bucket of the key. A batch is
+merged by reading only the buckets it touches, keeping per key the row
+with the greatest version, and replacing just those buckets (dynamic
+partition overwrite). The merged buckets are checkpointed before they are
+written, because Spark cannot overwrite files it is still reading.
+
+Keeping the newest version makes the merge order-free and idempotent: any
+split of the input into batches, in any order, and any batch run twice,
+give the same table.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marquee.operators.versions import latest_per_key
+from marquee.session import checkpoint_dir
+
+BUCKET = "key_bucket"
+
+
+def _exists(spark, path: str) -> bool:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def upsert_latest(batch: DataFrame, target: str, key: str, version: str, buckets: int = 64) -> None:
+    """Merge ``batch`` into the table at ``target``: per ``key`` the row with the greatest ``version`` wins."""
+    spark = batch.sparkSession
+    cols = batch.columns
+    incoming = latest_per_key(batch, key, version).withColumn(
+        BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    )
+    if _exists(spark, target):
+        touched = incoming.select(BUCKET).distinct()
+        current = spark.read.parquet(target).join(touched, BUCKET, "left_semi").select(*cols, BUCKET)
+        merged = latest_per_key(current.unionByName(incoming), key, version)
+    else:
+        merged = incoming
+    checkpoint_dir(spark)
+    merged = merged.repartition(BUCKET).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(target)
+    )
+
+
+def read_upserted(spark, target: str, cols: list[str]) -> DataFrame:
+    """The target table without its bucket column."""
+    return spark.read.parquet(target).select(*cols)
+
+
+def table_path(folder: str, name: str) -> str:
+    return os.path.join(folder, name)
