@@ -13,9 +13,7 @@ give the same table.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.versions import latest_per_key
@@ -31,17 +29,32 @@ def _exists(spark, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def upsert_latest(batch: DataFrame, target: str, key: str, version: str, buckets: int = 64) -> None:
-    """Merge ``batch`` into the table at ``target``: per ``key`` the row with the greatest ``version`` wins."""
+def upsert_latest(
+    batch: DataFrame,
+    target: str,
+    key: str | list[str],
+    version: str,
+    buckets: int = 64,
+    bucket_by: Column | None = None,
+) -> None:
+    """Merge ``batch`` into the table at ``target``: per ``key`` the row with the greatest ``version`` wins.
+
+    Rows are stored by ``bucket_by``, an expression of columns that never
+    change for a key (so all versions of a key share a bucket); by default a
+    hash of the key into ``buckets``. A bucket that follows time, such as the
+    loan month, keeps each batch's rewrite to the few recent buckets it
+    touches.
+    """
     spark = batch.sparkSession
+    keys = [key] if isinstance(key, str) else list(key)
     cols = batch.columns
-    incoming = latest_per_key(batch, key, version).withColumn(
-        BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    )
+    if bucket_by is None:
+        bucket_by = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    incoming = latest_per_key(batch, keys, version).withColumn(BUCKET, bucket_by.cast("string"))
     if _exists(spark, target):
         touched = incoming.select(BUCKET).distinct()
         current = spark.read.parquet(target).join(touched, BUCKET, "left_semi").select(*cols, BUCKET)
-        merged = latest_per_key(current.unionByName(incoming), key, version)
+        merged = latest_per_key(current.unionByName(incoming), keys, version)
     else:
         merged = incoming
     checkpoint_dir(spark)
@@ -59,5 +72,3 @@ def read_upserted(spark, target: str, cols: list[str]) -> DataFrame:
     return spark.read.parquet(target).select(*cols)
 
 
-def table_path(folder: str, name: str) -> str:
-    return os.path.join(folder, name)

@@ -61,6 +61,10 @@ def payment_dedup(t: RentalTables, out_dir: str | None = None) -> DataFrame:
 
 
 RENTAL_COLUMNS = [f.name for f in SCHEMAS["rental"].fields]
+# Current-loan tables are stored by loan month: a loan's rental_date never changes between its
+# rows, and a batch of recent rows touches only recent months.
+def loan_month() -> F.Column:
+    return F.date_format(F.col("rental_date"), "yyyy-MM")
 
 
 @report
@@ -76,7 +80,8 @@ def rental_current_upsert(t: RentalTables, target: str | None = None, batch_unit
     rows = t.rental.withColumn("_batch", period)
     batches = [r["_batch"] for r in rows.select("_batch").distinct().orderBy("_batch").collect()]
     for b in batches:
-        upsert_latest(rows.where(F.col("_batch") == F.lit(b)).select(*RENTAL_COLUMNS), target, "rental_id", "last_update")
+        batch = rows.where(F.col("_batch") == F.lit(b)).select(*RENTAL_COLUMNS)
+        upsert_latest(batch, target, "rental_id", "last_update", bucket_by=loan_month())
     if not batches:
         return spark.createDataFrame([], SCHEMAS["rental"])
     return read_upserted(spark, target, RENTAL_COLUMNS)

@@ -20,8 +20,17 @@ ADAPTIVE_DEFAULTS = {
 }
 
 
+def _ship_package_to_local_workers() -> None:
+    """Let local Python workers import this package (on a cluster, install it on executors instead)."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "marquee") -> SparkSession:
     """A local session for tests and single-machine runs (UI off, UTC, AQE on)."""
+    _ship_package_to_local_workers()
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
