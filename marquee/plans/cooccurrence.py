@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marquee.operators.pairs import member_pairs, mirror_pairs
 from marquee.operators.ranking import rank_within
 from marquee.plans.catalog import actor_film_counts
-from marquee.plans.common import credits, loans, loans_with_copy, report
+from marquee.plans.common import credits, loans, loans_with_copy, materialize, report
 from marquee.plans.customers import customer_films
 from marquee.sources.tables import RentalTables
 
@@ -59,7 +59,7 @@ def customer_pairs(t: RentalTables, more_than: int = 3) -> DataFrame:
     eligible = edges.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_films")).where(
         F.col("_films") > more_than
     )
-    edges = edges.join(eligible.select("customer_id"), "customer_id", "left_semi")
+    edges = materialize(edges.join(eligible.select("customer_id"), "customer_id", "left_semi"))
     counted = (
         member_pairs(edges, "film_id", "customer_id")
         .groupBy(F.col("member_1").alias("customer_id_1"), F.col("member_2").alias("customer_id_2"))
@@ -110,7 +110,7 @@ def film_similarity(t: RentalTables, k: int = 10) -> DataFrame:
     The house account is left out of every renter set: it rents everything
     and would make all films alike.
     """
-    edges = customer_films(t).where(F.col("customer_id") != HOUSE_ACCOUNT)
+    edges = materialize(customer_films(t).where(F.col("customer_id") != HOUSE_ACCOUNT))
     sizes = edges.groupBy("film_id").agg(F.count(F.lit(1)).alias("_size"))
     shared = (
         member_pairs(edges, "customer_id", "film_id")
