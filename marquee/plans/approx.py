@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,18 +105,42 @@ def minhash_signatures(edges: DataFrame, member: str, item: str, num_hashes: int
     return with_h.groupBy(member, "h").agg(F.min(F.xxhash64(F.col(item), F.col("h"))).alias("value"))
 
 
+def banding_for(threshold: float, margin: float = 0.1, miss: float = 0.001, max_bands: int = 128) -> tuple[int, int]:
+    """(bands, rows per band) so that a pair with similarity ``threshold + margin`` is missed with chance <= ``miss``.
+
+    A pair with similarity s meets in some band with chance 1 - (1 - s^r)^b.
+    The most rows per band (fewest weak candidates) that needs at most
+    ``max_bands`` bands is chosen.
+    """
+    s = min(1.0, threshold + margin)
+    for rows in range(5, 0, -1):
+        p = s**rows
+        if p >= 1.0:
+            return 1, rows
+        bands = math.ceil(math.log(miss) / math.log(1.0 - p))
+        if bands <= max_bands:
+            return bands, rows
+    return max_bands, 1
+
+
 @report
 def approx_customer_pair_similarity(
-    t: RentalTables, threshold: float = 0.5, bands: int = 50, rows_per_band: int = 4, min_films: int = 5
+    t: RentalTables,
+    threshold: float = 0.5,
+    bands: int | None = None,
+    rows_per_band: int | None = None,
+    min_films: int = 5,
 ) -> DataFrame:
     """Pairs of customers whose film sets have Jaccard similarity at least ``threshold``.
 
-    MinHash with ``bands`` bands of ``rows_per_band`` hashes: a pair with
-    similarity s becomes a candidate with chance 1 - (1 - s^r)^b (above 0.999
-    at s = 0.6 with the defaults, about 0.08 at s = 0.2). Candidates are then
-    scored exactly from the two film sets, so every returned similarity is
-    the true one.
+    MinHash with b bands of r hashes each: a pair with similarity s becomes
+    a candidate with chance 1 - (1 - s^r)^b. By default b and r are chosen so
+    that pairs 0.1 above the threshold are missed with chance under 0.001
+    (``banding_for``). Candidates are then scored exactly from the two film
+    sets, so every returned similarity is the true one.
     """
+    if bands is None or rows_per_band is None:
+        bands, rows_per_band = banding_for(threshold)
     edges = (
         _rows_with_copy(t)
         .where(F.col("customer_id") != HOUSE_ACCOUNT)
