@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.pairs import member_pairs
+from marquee.operators.pairs import member_pairs, mirror_pairs
 from marquee.plans.common import credits, report
 from marquee.session import checkpoint_dir
 from marquee.sources.tables import RentalTables
@@ -113,48 +113,53 @@ def actor_separation(t: RentalTables, source_actor_id: int | None = None, max_ho
 
 def costar_edges(t: RentalTables) -> DataFrame:
     """Distinct undirected co-star edges as (src, dst) in both directions."""
-    pairs = member_pairs(credits(t), "film_id", "actor_id").select("member_1", "member_2").distinct()
-    a = pairs.select(F.col("member_1").alias("src"), F.col("member_2").alias("dst"))
-    b = pairs.select(F.col("member_2").alias("src"), F.col("member_1").alias("dst"))
-    return a.unionByName(b)
+    pairs = member_pairs(credits(t), "film_id", "actor_id").select(
+        F.col("member_1").alias("src"), F.col("member_2").alias("dst")
+    ).distinct()
+    return mirror_pairs(pairs, "src", "dst")
 
 
 @report
-def actor_costar_rank(t: RentalTables, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 500) -> DataFrame:
+def actor_costar_rank(t: RentalTables, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 500) -> DataFrame:
     """PageRank of actors on the co-star graph; actors without co-stars spread their rank evenly.
 
-    Power iteration until no rank moves by more than ``tol`` relative to its value.
+    Power iteration until no rank moves by more than ``tol`` relative to its
+    value. Each round is one join and aggregation over the edges, stored to
+    the checkpoint folder, and one aggregate read on the driver (largest
+    relative change and the rank held by actors without co-stars).
     """
     spark = t.spark
-    nodes = _fixed(spark, credits(t).select("actor_id").distinct())
-    n = nodes.count()
-    if n == 0:
-        return spark.createDataFrame([], "actor_id bigint, rank double")
     edges = costar_edges(t)
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weighted = _fixed(spark, edges.join(degree, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
-    has_edges = degree.select(F.col("src").alias("actor_id"))
-    ranks = _fixed(spark, nodes.withColumn("rank", F.lit(1.0 / n)))
+    nodes = credits(t).select("actor_id").distinct()
+    flagged = nodes.join(degree.select(F.col("src").alias("actor_id"), F.lit(False).alias("_lone")), "actor_id", "left")
+    ranks = flagged.select("actor_id", F.coalesce("_lone", F.lit(True)).alias("lone"))
+    n = ranks.count()
+    if n == 0:
+        return spark.createDataFrame([], "actor_id bigint, rank double")
+    ranks = _fixed(spark, ranks.withColumn("rank", F.lit(1.0 / n)))
+    lone_mass = ranks.where("lone").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
-        dangling = (
-            ranks.join(has_edges, "actor_id", "left_anti").agg(F.sum("rank").alias("s")).first()["s"] or 0.0
-        )
         contrib = (
-            weighted.join(ranks.withColumnRenamed("actor_id", "src"), "src")
+            weighted.join(ranks.select(F.col("actor_id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("actor_id"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("_c"))
         )
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = nodes.join(contrib, "actor_id", "left").select(
-            "actor_id", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_c"), F.lit(0.0))).alias("rank")
+        base = (1.0 - damping) / n + damping * lone_mass / n
+        new = ranks.select("actor_id", "lone", F.col("rank").alias("_old")).join(contrib, "actor_id", "left").select(
+            "actor_id",
+            "lone",
+            "_old",
+            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_c"), F.lit(0.0))).alias("rank"),
         )
         new = _fixed(spark, new)
-        moved = (
-            new.join(ranks.withColumnRenamed("rank", "_old"), "actor_id")
-            .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("d"))
-            .first()["d"]
-        )
-        ranks = new
-        if moved is not None and moved <= tol:
+        stats = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("moved"),
+            F.sum(F.when(F.col("lone"), F.col("rank")).otherwise(F.lit(0.0))).alias("lone_mass"),
+        ).first()
+        ranks = new.drop("_old")
+        lone_mass = stats["lone_mass"] or 0.0
+        if stats["moved"] is not None and stats["moved"] <= tol:
             break
-    return ranks
+    return ranks.select("actor_id", "rank")
