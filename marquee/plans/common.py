@@ -42,7 +42,7 @@ def report(fn):
 
 def loans(t: RentalTables) -> DataFrame:
     """One row per rental_id: the loan's newest row."""
-    return current_loans(t.rental)
+    return t.rental if t.curated else current_loans(t.rental)
 
 
 def loans_with_copy(t: RentalTables, cols: list[str] | None = None) -> DataFrame:
@@ -56,7 +56,7 @@ def loans_with_copy(t: RentalTables, cols: list[str] | None = None) -> DataFrame
 
 def payments(t: RentalTables) -> DataFrame:
     """One row per payment_id."""
-    return distinct_payments(t.payment)
+    return t.payment if t.curated else distinct_payments(t.payment)
 
 
 def store_payments(t: RentalTables) -> DataFrame:
@@ -72,12 +72,12 @@ def store_payments(t: RentalTables) -> DataFrame:
 
 def credits(t: RentalTables) -> DataFrame:
     """Distinct (actor_id, film_id) acting credits."""
-    return distinct_credits(t.film_actor)
+    return t.film_actor.select("actor_id", "film_id") if t.curated else distinct_credits(t.film_actor)
 
 
 def genre_links(t: RentalTables) -> DataFrame:
     """Distinct (film_id, category_id) film-genre links."""
-    return distinct_links(t.film_category)
+    return t.film_category.select("film_id", "category_id") if t.curated else distinct_links(t.film_category)
 
 
 def loan_payments(t: RentalTables) -> DataFrame:

@@ -38,8 +38,9 @@ def load_rental_model(t: RentalTables, out_dir: str | None = None) -> DataFrame:
 
     A table whose stored types differ from the declaration fails the job
     before anything is written. Each curated table replaces the previous
-    one at ``<out_dir>/<name>``. Returns per table the raw and written row
-    counts.
+    one at ``<out_dir>/<name>.parquet``, so ``RentalTables.from_folder(spark,
+    out_dir, curated=True)`` reads them back and reports skip their own
+    deduplication. Returns per table the raw and written row counts.
     """
     spark = t.spark
     out = run_folder(spark, "rental_model", out_dir)
@@ -47,7 +48,7 @@ def load_rental_model(t: RentalTables, out_dir: str | None = None) -> DataFrame:
     rows = []
     for name in TABLE_NAMES:
         raw = raws[name]
-        written = write_table(curate(name, raw), os.path.join(out, name))
+        written = write_table(curate(name, raw), os.path.join(out, f"{name}.parquet"))
         rows.append((name, raw.count(), written.count()))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 

@@ -61,16 +61,19 @@ def read_table(spark: SparkSession, folder: str, name: str, verify: bool = True)
 class RentalTables:
     """Named DataFrames of the rental model, read lazily and cached per bundle."""
 
-    def __init__(self, spark: SparkSession, loader, verify: bool = True):
+    def __init__(self, spark: SparkSession, loader, verify: bool = True, curated: bool = False):
         self.spark = spark
         self._loader = loader
         self._verify = verify
         self._frames: dict[str, DataFrame] = {}
+        # Curated tables (written by load_rental_model) hold one row per loan, payment and link,
+        # so reports skip their own deduplication and its shuffle.
+        self.curated = curated
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, verify: bool = True) -> "RentalTables":
-        """Tables stored as ``<folder>/<name>.parquet``."""
-        return cls(spark, lambda name: read_table(spark, folder, name, verify), verify)
+    def from_folder(cls, spark: SparkSession, folder: str, verify: bool = True, curated: bool = False) -> "RentalTables":
+        """Tables stored as ``<folder>/<name>.parquet``; ``curated`` for the output of ``load_rental_model``."""
+        return cls(spark, lambda name: read_table(spark, folder, name, verify), verify, curated)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str, verify: bool = True) -> "RentalTables":

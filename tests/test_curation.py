@@ -21,10 +21,20 @@ def test_load_twice_gives_the_same_tables(spark, sf001, scratch):
     first = _rows(curation.load_rental_model(spark, sf001, out_dir=scratch))
     again = _rows(curation.load_rental_model(spark, sf001, out_dir=scratch))
     assert first == again
-    rental = spark.read.parquet(os.path.join(scratch, "rental"))
+    rental = spark.read.parquet(os.path.join(scratch, "rental.parquet"))
     assert rental.count() == rental.select("rental_id").distinct().count()
 
 
+def test_reports_on_curated_tables_match_raw(spark, sf001, scratch):
+    from marquee.plans import customers, films, stores
+    from marquee.sources.tables import RentalTables
+
+    curation.load_rental_model(spark, sf001, out_dir=scratch)
+    curated = RentalTables.from_folder(spark, scratch, curated=True)
+    for report in (stores.store_revenue, films.top_genres_by_revenue, customers.customer_lifetime_value):
+        assert _rows(report(curated)) == _rows(report(spark, sf001))
+
+
 def test_mismatched_schema_fails(spark, scratch):
     spark.createDataFrame([(1, "x")], "category_id string, name string").write.parquet(
         os.path.join(scratch, "category.parquet")
