@@ -13,14 +13,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from marquee.operators.upsert import _exists, upsert_latest
+from marquee.operators.upsert import BUCKET, _exists, upsert_latest
+from marquee.operators.versions import latest_per_key
 from marquee.plans.curation import loan_month
+from marquee.session import checkpoint_dir
 from marquee.sources.schemas import SCHEMAS
 
 MONEY = "decimal(15,2)"
@@ -179,71 +181,65 @@ def start_hourly_rentals(
 
 # Open loans per store -------------------------------------------------------------------------------
 
-_LOAN_STATE = "version long, open boolean, inventory_id long"
-_DELTA = "inventory_id long, delta int"
-
-
-def _newest(rows, version: str):
-    """The row with the greatest ``version`` among the pandas chunks of one key, or None."""
-    newest = None
-    for chunk in rows:
-        if chunk.empty:
-            continue
-        top = chunk.loc[chunk[version].idxmax()]
-        if newest is None or top[version] > newest[version]:
-            newest = top
-    return newest
-
-
-def _open_loan_deltas(key, rows, state: GroupState):
-    """Per loan: +1/-1 on the copy when its newest row opens or closes the loan."""
-    newest = _newest(rows, "version")
-    if newest is None:
-        return
-    was_open, old_copy = False, None
-    if state.exists:
-        version, was_open, old_copy = state.get
-        if int(newest["version"]) <= int(version):
-            return
-    copy = int(newest["inventory_id"])
-    is_open = bool(pd.isna(newest["return_date"]))
-    state.update((int(newest["version"]), is_open, copy))
-    out = []
-    if was_open:
-        out.append((int(old_copy), -1))
-    if is_open:
-        out.append((copy, 1))
-    if out:
-        yield pd.DataFrame(out, columns=["inventory_id", "delta"])
-
 
 def start_open_loans(
     rentals: DataFrame, inventory: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running count of open loans per store, kept in ``target`` (store_id, open_loans).
+    """Running count of open loans per store, kept in ``<target>/stores`` (store_id, open_loans).
 
-    Per-loan state (newest last_update, open or not, copy) lives in the state
-    store; a loan that opens or closes emits +1/-1 for its copy. Each
-    micro-batch adds its per-store deltas to the table, and records the
-    batch id with each store, so a replayed batch is recognised and skipped.
+    Each loan's newest row is kept in ``<target>/loans``, stored by loan
+    month. A micro-batch takes its newest row per loan, compares it with the
+    stored row of the loans it touches (only their months are read), turns
+    every loan that opens or closes into +1/-1 for its copy's store, adds
+    those to the store table, and then stores the new loan rows.
+
+    The store table records the micro-batch that last changed each store, so
+    a replayed batch leaves it alone; the loan rows are written after the
+    counts, so a stop between the two writes is repaired by the replay.
     """
     spark = rentals.sparkSession
     copies = inventory.select("inventory_id", "store_id")
-    deltas = (
-        rentals.select(
-            "rental_id",
-            F.unix_micros(F.col("last_update").cast("timestamp")).alias("version"),
-            "return_date",
-            "inventory_id",
-        )
-        .groupBy("rental_id")
-        .applyInPandasWithState(_open_loan_deltas, _DELTA, _LOAN_STATE, "append", GroupStateTimeout.NoTimeout)
-    )
+    loans_path = f"{target}/loans"
+    stores_path = f"{target}/stores"
+    keep = ["rental_id", "rental_date", "inventory_id", "return_date", "last_update"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        per_store = batch.join(copies, "inventory_id").groupBy("store_id").agg(F.sum("delta").alias("_d"))
-        if _exists(spark, target):
-            current = spark.read.parquet(target).select("store_id", F.col("open_loans").alias("_old"), F.col(VERSION).alias("_seen"))
+        incoming = latest_per_key(batch.select(*keep), "rental_id", "last_update").withColumn(
+            BUCKET, loan_month()
+        )
+        checkpoint_dir(spark)
+        incoming = incoming.checkpoint(eager=True)
+        if _exists(spark, loans_path):
+            before = (
+                spark.read.parquet(loans_path)
+                .join(incoming.select(BUCKET).distinct(), BUCKET, "left_semi")
+                .select(
+                    "rental_id",
+                    F.col("inventory_id").alias("_old_copy"),
+                    F.col("return_date").isNull().alias("_was_open"),
+                    F.col("last_update").alias("_old_version"),
+                )
+            )
+            paired = incoming.join(before, "rental_id", "left")
+        else:
+            paired = incoming.select(
+                "*",
+                F.lit(None).cast("bigint").alias("_old_copy"),
+                F.lit(None).cast("boolean").alias("_was_open"),
+                F.lit(None).cast("timestamp_ntz").alias("_old_version"),
+            )
+        changed = paired.where(F.col("_old_version").isNull() | (F.col("last_update") > F.col("_old_version")))
+        opened = changed.where(F.col("return_date").isNull()).select("inventory_id", F.lit(1).alias("delta"))
+        closed = changed.where(F.coalesce(F.col("_was_open"), F.lit(False))).select(
+            F.col("_old_copy").alias("inventory_id"), F.lit(-1).alias("delta")
+        )
+        per_store = opened.unionByName(closed).join(copies, "inventory_id").groupBy("store_id").agg(
+            F.sum("delta").alias("_d")
+        )
+        if _exists(spark, stores_path):
+            current = spark.read.parquet(stores_path).select(
+                "store_id", F.col("open_loans").alias("_old"), F.col(VERSION).alias("_seen")
+            )
             per_store = per_store.join(current, "store_id", "left").where(
                 F.col("_seen").isNull() | (F.col("_seen") < F.lit(batch_id))
             )
@@ -254,17 +250,19 @@ def start_open_loans(
             (F.coalesce(F.col("_old"), F.lit(0)) + F.col("_d")).cast("bigint").alias("open_loans"),
             F.lit(batch_id).cast("bigint").alias(VERSION),
         )
-        upsert_latest(rows, target, "store_id", VERSION)
+        upsert_latest(rows, stores_path, "store_id", VERSION)
+        upsert_latest(incoming.drop(BUCKET), loans_path, "rental_id", "last_update", bucket_by=loan_month())
 
-    return _writer(deltas, checkpoint, trigger, "open_loans").foreachBatch(apply).start()
+    return _writer(rentals, checkpoint, trigger, "open_loans").foreachBatch(apply).start()
 
 
 def open_loans_by_store(spark: SparkSession, target: str, inventory: DataFrame) -> DataFrame:
     """Open loans per store holding copies, 0 for stores with none open."""
     stores = inventory.select("store_id").distinct()
-    counts = spark.read.parquet(target).select("store_id", "open_loans") if _exists(spark, target) else None
-    if counts is None:
+    path = f"{target}/stores"
+    if not _exists(spark, path):
         return stores.withColumn("open_loans", F.lit(0).cast("bigint"))
+    counts = spark.read.parquet(path).select("store_id", "open_loans")
     return stores.join(counts, "store_id", "left").select(
         "store_id", F.coalesce("open_loans", F.lit(0)).cast("bigint").alias("open_loans")
     )
@@ -272,46 +270,6 @@ def open_loans_by_store(spark: SparkSession, target: str, inventory: DataFrame)
 
 # Overdue alerts ----------------------------------------------------------------------------------------
 
-_ALERT_STATE = "version long, returned long, due long, customer_id long, alerted boolean"
-_ALERT = "rental_id long, customer_id long, due long, returned_late boolean, alert boolean"
-_ALERT_COLUMNS = ["rental_id", "customer_id", "due", "returned_late", "alert"]
-# Event time is the row's last_update with a watermark delay of one second; timers are set one
-# second early so that they fire exactly when the newest last_update seen passes the due date.
-_DELAY_MS = 1000
-
-
-def _overdue(key, rows, state: GroupState):
-    """Per loan: raise, update or withdraw its alert as its rows arrive and stream time passes.
-
-    Times are epoch microseconds of the zone-less values, as the watermark sees them.
-    """
-    rental_id = int(key[0])
-    if state.hasTimedOut:
-        version, returned, due, customer_id, alerted = state.get
-        state.update((version, returned, due, customer_id, True))
-        if not alerted:
-            yield pd.DataFrame([(rental_id, customer_id, due, False, True)], columns=_ALERT_COLUMNS)
-        return
-    newest = _newest(rows, "version")
-    if newest is None:
-        return
-    alerted = False
-    if state.exists:
-        version, _, _, _, alerted = state.get
-        if int(newest["version"]) <= int(version):
-            return
-    due = int(newest["due"])
-    returned = None if pd.isna(newest["returned"]) else int(newest["returned"])
-    customer = None if pd.isna(newest["customer_id"]) else int(newest["customer_id"])
-    passed_due = state.getCurrentWatermarkMs() + _DELAY_MS > due // 1000
-    returned_late = returned is not None and returned > due
-    overdue = returned_late or (returned is None and passed_due)
-    state.update((int(newest["version"]), returned, due, customer, overdue))
-    if returned is None and not passed_due:
-        state.setTimeoutTimestamp(due // 1000 - _DELAY_MS)
-    if overdue or alerted:
-        yield pd.DataFrame([(rental_id, customer, due, returned_late, overdue)], columns=_ALERT_COLUMNS)
-
 
 def start_overdue_alerts(
     rentals: DataFrame,
@@ -321,55 +279,96 @@ def start_overdue_alerts(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """One alert per loan that passes its due time while out (or is returned after it), in ``target``.
-
-    Stream time is the newest last_update received. Each loan's newest row
-    is kept in state with an event-time timer at its due date; the timer
-    raises the alert if the loan is still out. A later row returning the
-    loan on time withdraws the alert (the row is kept with ``alert`` false),
-    and a late return marks it ``returned_late``.
+    """One alert per loan that passes its due time while out (or is returned after it), in ``<target>/alerts``.
+
+    Stream time is the newest last_update received; it is kept per
+    micro-batch in ``<target>/clock``. Each loan's newest row and due date are
+    kept in ``<target>/loans``, stored by loan month. A micro-batch
+    re-judges (a) the loans it brings a newer row for, and (b) stored loans
+    still out whose due date the stream clock has just passed; only the
+    months that can hold such due dates are read. A loan returned on time
+    after an alert gets its alert withdrawn (``alert`` false); a late return
+    sets ``returned_late``.
+
+    Writes go alerts, clock, loans: a replayed micro-batch finds the same
+    clock and, if its loan rows were already stored, nothing new to judge.
     """
+    spark = rentals.sparkSession
     copies = inventory.select("inventory_id", "film_id")
     days = film.select("film_id", "rental_duration")
-    def micros(c) -> F.Column:
-        return F.unix_micros(c.cast("timestamp"))
-
-    due = (
-        rentals.join(copies, "inventory_id")
-        .join(days, "film_id")
-        .select(
+    longest = days.agg(F.max("rental_duration")).first()[0] or 0
+    loans_path, clock_path, alerts_path = f"{target}/loans", f"{target}/clock", f"{target}/alerts"
+    keep = ["rental_id", "rental_date", "customer_id", "return_date", "last_update", "due_date"]
+
+    def judge(df: DataFrame, now) -> F.Column:
+        returned_late = F.col("return_date").isNotNull() & (F.col("return_date") > F.col("due_date"))
+        still_out = F.col("return_date").isNull() & (F.col("due_date") < F.lit(now))
+        return df.select(
             "rental_id",
             "customer_id",
-            F.col("last_update").cast("timestamp").alias("_event"),
-            micros(F.col("last_update")).alias("version"),
-            micros(F.col("return_date")).alias("returned"),
-            micros(F.col("rental_date") + F.make_dt_interval(days=F.col("rental_duration"))).alias("due"),
+            "due_date",
+            returned_late.alias("returned_late"),
+            (returned_late | still_out).alias("alert"),
         )
-    )
-    alerts = (
-        due.withWatermark("_event", f"{_DELAY_MS // 1000} seconds")
-        .groupBy("rental_id")
-        .applyInPandasWithState(_overdue, _ALERT, _ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "rental_id",
-            "customer_id",
-            F.timestamp_micros("due").cast("timestamp_ntz").alias("due_date"),
-            "returned_late",
-            "alert",
-            F.lit(batch_id).cast("bigint").alias(VERSION),
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        newest = latest_per_key(batch, "rental_id", "last_update")
+        incoming = (
+            newest.join(copies, "inventory_id")
+            .join(days, "film_id")
+            .withColumn("due_date", F.col("rental_date") + F.make_dt_interval(days=F.col("rental_duration")))
+            .select(*keep)
         )
-        upsert_latest(rows, target, "rental_id", VERSION)
-
-    return _writer(alerts, checkpoint, trigger, "overdue_alerts").foreachBatch(merge).start()
+        checkpoint_dir(spark)
+        incoming = incoming.withColumn(BUCKET, loan_month()).checkpoint(eager=True)
+        before = None
+        if _exists(spark, clock_path):
+            before = spark.read.parquet(clock_path).where(F.col("batch") < batch_id).agg(F.max("stream_time")).first()[0]
+        batch_max = batch.agg(F.max("last_update")).first()[0]
+        now = max(t for t in (before, batch_max) if t is not None) if (before or batch_max) else None
+        if now is None:
+            return
+        judged = []
+        if _exists(spark, loans_path):
+            stored = spark.read.parquet(loans_path)
+            seen = stored.join(incoming.select(BUCKET).distinct(), BUCKET, "left_semi").select(
+                "rental_id", F.col("last_update").alias("_stored")
+            )
+            changed = incoming.join(seen, "rental_id", "left").where(
+                F.col("_stored").isNull() | (F.col("last_update") > F.col("_stored"))
+            )
+            if before is not None:
+                first_month = (before - dt.timedelta(days=int(longest) + 1)).strftime("%Y-%m")
+                passing = (
+                    stored.where(F.col(BUCKET) >= F.lit(first_month))
+                    .where(F.col("return_date").isNull())
+                    .where((F.col("due_date") >= F.lit(before)) & (F.col("due_date") < F.lit(now)))
+                    .join(changed.select("rental_id"), "rental_id", "left_anti")
+                )
+                judged.append(judge(passing, now).where(F.col("alert")))
+        else:
+            changed = incoming
+        verdicts = judge(changed, now)
+        # Raised alerts are written; a cleared verdict is written only to withdraw a raised alert.
+        judged.append(verdicts.where(F.col("alert")))
+        if _exists(spark, alerts_path):
+            raised = spark.read.parquet(alerts_path).where(F.col("alert")).select("rental_id")
+            judged.append(verdicts.where(~F.col("alert")).join(raised, "rental_id", "left_semi"))
+        alerts = judged[0]
+        for more in judged[1:]:
+            alerts = alerts.unionByName(more)
+        upsert_latest(alerts.withColumn(VERSION, F.lit(batch_id).cast("bigint")), alerts_path, "rental_id", VERSION)
+        clock = spark.createDataFrame([(batch_id, now)], "batch bigint, stream_time timestamp_ntz")
+        upsert_latest(clock, clock_path, "batch", "stream_time", buckets=1)
+        upsert_latest(incoming.drop(BUCKET), loans_path, "rental_id", "last_update", bucket_by=loan_month())
+
+    return _writer(rentals, checkpoint, trigger, "overdue_alerts").foreachBatch(apply).start()
 
 
 def current_alerts(spark: SparkSession, target: str) -> DataFrame:
     """The alert table: loans whose newest alert row is raised."""
     return (
-        spark.read.parquet(target)
+        spark.read.parquet(f"{target}/alerts")
         .where(F.col("alert"))
         .select("rental_id", "customer_id", "due_date", "returned_late")
     )
