@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.calendar import month_of
@@ -158,6 +158,33 @@ def rental_sessions(t: RentalTables, gap_minutes: int = 30) -> DataFrame:
     )
 
 
+@report
+def customer_reactivation(t: RentalTables, lapse_days: int = 90) -> DataFrame:
+    """Customers who came back after ``lapse_days`` or more without starting a loan.
+
+    A customer's loans are cut into active spells wherever two consecutive
+    loans start ``lapse_days`` or more apart; each spell after the first is a
+    return. One row per return: the last loan start before the lapse
+    (``lapsed_from``), the first after it (``returned_at``), the gap in days,
+    and how many loans the returning spell holds.
+    """
+    spells = gap_sessions(customer_loans(t), "customer_id", "rental_date", lapse_days * 86_400, "loans")
+    previous = Window.partitionBy("customer_id").orderBy("session_start")
+    return (
+        spells.withColumn("lapsed_from", F.lag("session_end").over(previous))
+        .where(F.col("lapsed_from").isNotNull())
+        .select(
+            "customer_id",
+            "lapsed_from",
+            F.col("session_start").alias("returned_at"),
+            (F.timestamp_diff("MICROSECOND", F.col("lapsed_from"), F.col("session_start")) / F.lit(86_400_000_000.0)).alias(
+                "gap_days"
+            ),
+            F.col("loans").alias("loans_after"),
+        )
+    )
+
+
 @report
 def patrons_without_rentals(t: RentalTables) -> DataFrame:
     """Patrons whose customer_id appears in no loan row."""
