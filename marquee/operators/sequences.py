@@ -11,7 +11,8 @@ per-store running values are computed in two levels instead:
    per (key, segment), itself ordered per key.
 
 A segment holds one key's rows of one day, so no task ever receives a
-whole key. The same split gives exact percentiles: a histogram per key
+whole key. The reduced input (one row per key and instant) feeds several
+branches, so it is computed once and stored in the checkpoint folder. The same split gives exact percentiles: a histogram per key
 locates the bucket holding the wanted rank, and only that bucket's rows are
 sorted.
 """
@@ -21,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import materialize
+
 
 def _day(c: str) -> Column:
     return F.to_date(F.col(c))
@@ -34,7 +37,7 @@ def segmented_running_sum(
     Rows sharing a time are combined first, so the result has one row per
     (key, time) with ``out_col`` holding the total after that instant.
     """
-    net = df.groupBy(*keys, time_col).agg(F.sum(delta_col).alias("_d")).withColumn("_seg", _day(time_col))
+    net = materialize(df.groupBy(*keys, time_col).agg(F.sum(delta_col).alias("_d")).withColumn("_seg", _day(time_col)))
     seg_totals = net.groupBy(*keys, "_seg").agg(F.sum("_d").alias("_seg_d"))
     before = Window.partitionBy(*keys).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
     carry = seg_totals.select(*keys, "_seg", F.coalesce(F.sum("_seg_d").over(before), F.lit(0)).alias("_carry"))
@@ -52,7 +55,7 @@ def gap_sessions(df: DataFrame, key: str, time_col: str, gap_seconds: int, count
     the number of rows in it. Rows with equal times always share a session.
     """
     gap_us = int(gap_seconds) * 1_000_000
-    times = df.groupBy(key, time_col).agg(F.count(F.lit(1)).alias("_n")).withColumn("_seg", _day(time_col))
+    times = materialize(df.groupBy(key, time_col).agg(F.count(F.lit(1)).alias("_n")).withColumn("_seg", _day(time_col)))
 
     seg_last = times.groupBy(key, "_seg").agg(F.max(time_col).alias("_seg_last"))
     by_seg = Window.partitionBy(key).orderBy("_seg")
@@ -101,7 +104,7 @@ def nearest_rank_percentiles(
     wanted rank are ranked row by row, so no key is ever sorted whole.
     """
     bucketed = df.select(*keys, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
-    bucketed = bucketed.withColumn("_b", F.floor(F.col("_v") / F.lit(float(bucket_width))))
+    bucketed = materialize(bucketed.withColumn("_b", F.floor(F.col("_v") / F.lit(float(bucket_width)))))
     hist = bucketed.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
     per_key = Window.partitionBy(*keys)
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

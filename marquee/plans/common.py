@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.versions import current_loans, distinct_credits, distinct_links, distinct_payments
+from marquee.session import materialize
 from marquee.sources.tables import RentalTables
 
 MONEY = "decimal(15,2)"
@@ -90,20 +91,6 @@ def loan_payments(t: RentalTables) -> DataFrame:
     )
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and continue from the stored rows.
-
-    Used where one derived input feeds several branches of a plan (the two
-    sides of a pair join, their group sizes): the branches then read the
-    stored rows instead of each recomputing the loan deduplication, and a
-    lost executor repeats only the step after the checkpoint.
-    """
-    from marquee.session import checkpoint_dir
-
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def money_sum(c: str = "amount", name: str = "revenue") -> "F.Column":
     """Exact decimal sum (nulls skipped) in the report money type."""
     return F.sum(c).cast(MONEY).alias(name)

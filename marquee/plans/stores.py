@@ -266,13 +266,15 @@ def copies_on_loan_at(t: RentalTables, at="2024-06-30 12:00:00") -> DataFrame:
 
 
 def loan_periods(lent: DataFrame) -> DataFrame:
-    """Start (+1) and end (-1) events of non-empty loan periods [rental_date, return_date)."""
+    """Start (+1) and end (-1) events of non-empty loan periods [rental_date, return_date).
+
+    Both events come from one pass over the loans.
+    """
     nonempty = lent.where(F.col("return_date").isNull() | (F.col("return_date") > F.col("rental_date")))
-    starts = nonempty.select("store_id", F.col("rental_date").alias("at"), F.lit(1).alias("delta"))
-    ends = nonempty.where(F.col("return_date").isNotNull()).select(
-        "store_id", F.col("return_date").alias("at"), F.lit(-1).alias("delta")
-    )
-    return starts.unionByName(ends)
+    start = F.struct(F.col("rental_date").alias("at"), F.lit(1).alias("delta"))
+    end = F.struct(F.col("return_date").alias("at"), F.lit(-1).alias("delta"))
+    events = F.filter(F.array(start, end), lambda e: e["at"].isNotNull())
+    return nonempty.select("store_id", F.inline(events))
 
 
 @report

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ADAPTIVE_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -69,3 +69,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path for intermediate tables, inside the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from the stored rows.
+
+    Used where one derived input feeds several branches of a plan: the
+    branches then read the stored rows instead of each recomputing the
+    input (Spark does not share work between branches that differ after
+    column pruning), and a lost executor repeats only the step after it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
