@@ -152,25 +152,42 @@ def top_actor_per_film(t: RentalTables) -> DataFrame:
 
 @report
 def overlapping_copy_loans(t: RentalTables) -> DataFrame:
-    """Data check: pairs of loans of one copy whose periods [rental, return) share an instant."""
+    """Data check: pairs of loans of one copy whose periods [rental, return) share an instant.
+
+    Of two overlapping loans, the one that starts later (or either, on a
+    tie) starts inside the other's period. So each loan probes, at the day of
+    its start, the loans of the same copy covering that day: a loan is listed
+    once for each day it is out (open loans up to the copy's last loan
+    start). Work is keyed by (copy, day), so a copy with a huge number of
+    loans is still spread over many tasks, and no pair of loans is ever
+    compared unless one is out on the day the other starts.
+    """
     periods = loans(t).where(
         F.col("return_date").isNull() | (F.col("return_date") > F.col("rental_date"))
     ).select("inventory_id", "rental_id", "rental_date", "return_date")
-    a = periods.select(
+    last_start = periods.groupBy("inventory_id").agg(F.max(F.to_date("rental_date")).alias("_last_day"))
+    until = F.coalesce(F.to_date("return_date"), F.col("_last_day"))
+    covering = periods.join(last_start, "inventory_id").select(
         "inventory_id",
-        F.col("rental_id").alias("rental_id_1"),
-        F.col("rental_date").alias("_s1"),
-        F.col("return_date").alias("_e1"),
+        F.explode(F.sequence(F.to_date("rental_date"), F.greatest(until, F.to_date("rental_date")))).alias("_day"),
+        F.col("rental_id").alias("_a"),
+        F.col("rental_date").alias("_sa"),
+        F.col("return_date").alias("_ea"),
     )
-    b = periods.select(
+    probes = periods.select(
         "inventory_id",
-        F.col("rental_id").alias("rental_id_2"),
-        F.col("rental_date").alias("_s2"),
-        F.col("return_date").alias("_e2"),
+        F.to_date("rental_date").alias("_day"),
+        F.col("rental_id").alias("_b"),
+        F.col("rental_date").alias("_sb"),
     )
-    overlap = (
-        (F.col("rental_id_1") < F.col("rental_id_2"))
-        & (F.col("_e1").isNull() | (F.col("_s2") < F.col("_e1")))
-        & (F.col("_e2").isNull() | (F.col("_s1") < F.col("_e2")))
+    inside = (
+        (F.col("_a") != F.col("_b"))
+        & (F.col("_sa") <= F.col("_sb"))
+        & (F.col("_ea").isNull() | (F.col("_sb") < F.col("_ea")))
     )
-    return a.join(b, "inventory_id").where(overlap).select("inventory_id", "rental_id_1", "rental_id_2")
+    found = covering.join(probes, ["inventory_id", "_day"]).where(inside)
+    return found.select(
+        "inventory_id",
+        F.least("_a", "_b").alias("rental_id_1"),
+        F.greatest("_a", "_b").alias("rental_id_2"),
+    ).distinct()
