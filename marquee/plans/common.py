@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.versions import current_loans, distinct_credits, distinct_links, distinct_payments
-from marquee.session import materialize
 from marquee.sources.tables import RentalTables
 
 MONEY = "decimal(15,2)"

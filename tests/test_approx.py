@@ -2,7 +2,6 @@
 
 import math
 
-import duckdb
 import pytest
 
 import oracle
