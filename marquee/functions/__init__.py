@@ -7,7 +7,7 @@ from marquee.functions.keys import (
     text_key,
     title_key,
 )
-from marquee.functions.calendar import add_days, day_of, days_between, hours_between, micros_between, month_of
+from marquee.functions.calendar import add_days, day_of, days_between, hours_between, micros_between, month_of, wall_clock
 
 __all__ = [
     "email_key",
@@ -21,4 +21,5 @@ __all__ = [
     "days_between",
     "hours_between",
     "month_of",
+    "wall_clock",
 ]

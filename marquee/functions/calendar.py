@@ -44,3 +44,19 @@ def add_days(ts, days) -> Column:
     """``ts`` plus a whole number of days (a column or an int), keeping the time of day."""
     d = _col(days) if not isinstance(days, int) else F.lit(days)
     return _col(ts) + F.make_dt_interval(days=d)
+
+
+def wall_clock(value) -> Column:
+    """A zone-less timestamp literal from a ``datetime`` or an ISO string.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def hour_of(c) -> Column:
+    """The zone-less timestamp truncated to its hour (wall clock, no zone applied)."""
+    ts = _col(c)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

@@ -9,12 +9,10 @@ to one task.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.calendar import month_of
+from marquee.functions.calendar import month_of, wall_clock
 from marquee.functions.keys import email_key, title_key
 from marquee.operators.ranking import first_within
 from marquee.operators.sequences import gap_sessions
@@ -268,9 +266,7 @@ def due_loans(t: RentalTables, cols: list[str]) -> DataFrame:
 @report
 def overdue_rentals(t: RentalTables, as_of="2025-01-15 00:00:00") -> DataFrame:
     """Loans still out past their due time at the moment ``as_of``."""
-    if isinstance(as_of, str):
-        as_of = dt.datetime.fromisoformat(as_of)
-    moment = F.lit(as_of).cast("timestamp_ntz")
+    moment = wall_clock(as_of)
     due = due_loans(t, ["rental_id", "customer_id"])
     over = due.where(
         F.col("return_date").isNull() & (F.col("rental_date") <= moment) & (F.col("due_date") < moment)

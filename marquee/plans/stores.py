@@ -13,12 +13,10 @@ null amounts are skipped and refunds (negative amounts) subtract.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.calendar import day_of, hours_between, month_of
+from marquee.functions.calendar import day_of, hours_between, month_of, wall_clock
 from marquee.operators.ranking import rank_within
 from marquee.operators.sequences import nearest_rank_percentiles, segmented_running_sum
 from marquee.plans.common import (
@@ -240,16 +238,10 @@ def rolling_7day_store_rentals(t: RentalTables) -> DataFrame:
     return filled.withColumn("loans_7d", F.sum("loans").over(week).cast("bigint"))
 
 
-def _as_timestamp(at) -> F.Column:
-    if isinstance(at, str):
-        at = dt.datetime.fromisoformat(at)
-    return F.lit(at).cast("timestamp_ntz")
-
-
 @report
 def copies_on_loan_at(t: RentalTables, at="2024-06-30 12:00:00") -> DataFrame:
     """Per store: its copies and how many of them were out on loan at the moment ``at``."""
-    moment = _as_timestamp(at)
+    moment = wall_clock(at)
     out = (
         loans(t)
         .where((F.col("rental_date") <= moment) & (F.col("return_date").isNull() | (F.col("return_date") > moment)))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marquee.functions.calendar import hour_of, wall_clock
 from marquee.operators.upsert import BUCKET, _exists, upsert_latest
 from marquee.operators.versions import latest_per_key
 from marquee.plans.curation import loan_month
@@ -117,8 +118,10 @@ def start_store_revenue(
 
     Payments are deduplicated by payment_id within the lateness allowance
     (repeats share their payment_date, so the state expires with it) and
-    assigned through the static staff table. Each micro-batch re-emits the
-    updated days, which replace the previous values.
+    assigned through the static staff table. Days are calendar dates of the
+    zone-less payment_date, so no time zone moves a payment to another day.
+    Each micro-batch re-emits the updated days, which replace the previous
+    values.
     """
     assign = staff.where(F.col("store_id").isNotNull()).select("staff_id", "store_id")
     per_day = (
@@ -126,11 +129,11 @@ def start_store_revenue(
         .withWatermark("_event", lateness)
         .dropDuplicates(["payment_id", "_event"])
         .join(assign, "staff_id")
-        .groupBy("store_id", F.window("_event", "1 day"))
+        .groupBy("store_id", F.to_date("payment_date").alias("day"))
         .agg(F.sum("amount").alias("_sum"), F.count(F.lit(1)).alias("payments"))
         .select(
             "store_id",
-            F.to_date(F.col("window.start").cast("timestamp_ntz")).alias("day"),
+            "day",
             F.coalesce(F.col("_sum"), F.lit(0)).cast(MONEY).alias("revenue"),
             "payments",
         )
@@ -159,7 +162,8 @@ def start_hourly_rentals(
     Every row of a loan carries its rental_date, so deduplicating on
     (rental_id, rental_date) under a watermark counts each loan once and
     lets the state expire. ``lateness`` must cover how long after the loan
-    its first row can arrive.
+    its first row can arrive. Hours are wall-clock hours of the zone-less
+    rental_date.
     """
     copies = inventory.select("inventory_id", "store_id")
     hourly = (
@@ -167,9 +171,8 @@ def start_hourly_rentals(
         .withWatermark("_event", lateness)
         .dropDuplicates(["rental_id", "_event"])
         .join(copies, "inventory_id")
-        .groupBy("store_id", F.window("_event", "1 hour"))
+        .groupBy("store_id", hour_of("rental_date").alias("window_start"))
         .agg(F.count(F.lit(1)).alias("loans"))
-        .select("store_id", F.col("window.start").cast("timestamp_ntz").alias("window_start"), "loans")
     )
     return (
         _writer(hourly, checkpoint, trigger, "hourly_rentals")
@@ -302,7 +305,7 @@ def start_overdue_alerts(
 
     def judge(df: DataFrame, now) -> F.Column:
         returned_late = F.col("return_date").isNotNull() & (F.col("return_date") > F.col("due_date"))
-        still_out = F.col("return_date").isNull() & (F.col("due_date") < F.lit(now))
+        still_out = F.col("return_date").isNull() & (F.col("due_date") < wall_clock(now))
         return df.select(
             "rental_id",
             "customer_id",
@@ -342,7 +345,7 @@ def start_overdue_alerts(
                 passing = (
                     stored.where(F.col(BUCKET) >= F.lit(first_month))
                     .where(F.col("return_date").isNull())
-                    .where((F.col("due_date") >= F.lit(before)) & (F.col("due_date") < F.lit(now)))
+                    .where((F.col("due_date") >= F.lit(before)) & (F.col("due_date") < wall_clock(now)))
                     .join(changed.select("rental_id"), "rental_id", "left_anti")
                 )
                 judged.append(judge(passing, now).where(F.col("alert")))
