@@ -183,6 +183,25 @@ def customer_reactivation(t: RentalTables, lapse_days: int = 90) -> DataFrame:
     )
 
 
+@report
+def patron_conversion(t: RentalTables, within_days: int = 30) -> DataFrame:
+    """Per home store and registration month: new patrons and how many borrowed within ``within_days``.
+
+    A patron converts when their first loan starts no later than
+    ``within_days`` days after create_date. Re-registrations count as new
+    patron rows, as the store systems record them.
+    """
+    first = customer_loans(t).groupBy("customer_id").agg(F.min("rental_date").alias("_first"))
+    horizon = F.col("create_date") + F.make_dt_interval(days=F.lit(within_days))
+    joined = t.patron.select("customer_id", "store_id", "create_date").join(first, "customer_id", "left")
+    converted = F.col("_first").isNotNull() & (F.col("_first") <= horizon)
+    return (
+        joined.groupBy("store_id", month_of("create_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("new_patrons"), F.count_if(converted).alias("converted"))
+        .withColumn("conversion_rate", F.col("converted").cast("double") / F.col("new_patrons").cast("double"))
+    )
+
+
 @report
 def patrons_without_rentals(t: RentalTables) -> DataFrame:
     """Patrons whose customer_id appears in no loan row."""

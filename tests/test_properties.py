@@ -49,3 +49,16 @@ def test_customer_pairs_are_symmetric(spark, sf001):
         F.col("customer_id_2").alias("customer_id_1"), F.col("customer_id_1").alias("customer_id_2"), "films_in_common"
     )
     assert _rows(pairs) == _rows(flipped)
+
+
+@pytest.mark.parametrize("report", [stores.hourly_rental_profile, stores.copies_on_loan_at, customers.overdue_rentals])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, report):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = _rows(report(spark, sf001))
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = _rows(report(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == shifted
