@@ -92,7 +92,14 @@ def gap_sessions(df: DataFrame, key: str, time_col: str, gap_seconds: int, count
 
 
 def nearest_rank_percentiles(
-    df: DataFrame, keys: list[str], value_col: str, percents: dict[str, int], bucket_width: float = 1.0
+    df: DataFrame,
+    keys: list[str],
+    value_col: str,
+    percents: dict[str, int],
+    bucket_width: float = 1.0,
+    max_bucket_rows: int = 1_000_000,
+    refine: int = 1024,
+    max_levels: int = 6,
 ) -> DataFrame:
     """Exact nearest-rank percentiles of ``value_col`` per key.
 
@@ -101,11 +108,16 @@ def nearest_rank_percentiles(
     value at rank ceil(p * n / 100). Also returns ``n``, the key's count.
 
     Values are counted per (key, bucket) first; only the buckets holding a
-    wanted rank are ranked row by row, so no key is ever sorted whole.
+    wanted rank are kept, with the rank left to find inside them. While such
+    a bucket holds more than ``max_bucket_rows`` values it is cut into
+    ``refine`` finer buckets and counted again, so the final row-by-row
+    ranking never sees more than that many values of one key (unless they
+    are all equal, when any of them is the answer).
     """
-    bucketed = df.select(*keys, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
-    bucketed = materialize(bucketed.withColumn("_b", F.floor(F.col("_v") / F.lit(float(bucket_width)))))
-    hist = bucketed.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    rows = df.select(*keys, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
+    width = float(bucket_width)
+    rows = materialize(rows.withColumn("_b", F.floor(F.col("_v") / F.lit(width))))
+    hist = rows.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
     per_key = Window.partitionBy(*keys)
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     cum = hist.select(
@@ -119,14 +131,37 @@ def nearest_rank_percentiles(
     for name, pct in percents.items():
         rank = F.greatest(F.expr(f"({int(pct)} * n + 99) div 100"), F.lit(1))
         one = cum.where((F.col("_below") < rank) & (rank <= F.col("_below") + F.col("_c"))).select(
-            *keys, "_b", "n", F.lit(name).alias("_name"), (rank - F.col("_below")).alias("_r")
+            *keys, "_b", "n", F.lit(name).alias("_name"), (rank - F.col("_below")).alias("_r"), "_c"
         )
         targets = one if targets is None else targets.unionByName(one)
-    wanted_buckets = targets.select(*keys, "_b").distinct()
-    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_v")
-    ranked = bucketed.join(wanted_buckets, [*keys, "_b"], "left_semi").withColumn(
-        "_r", F.row_number().over(in_bucket)
+    targets = materialize(targets)
+    named = False
+    previous = None
+    for _ in range(max_levels + 1):
+        wanted = targets.select(*keys, "_name", "_b", "_r", "n")
+        region = rows.join(wanted, [*keys, "_name", "_b"] if named else [*keys, "_b"])
+        biggest = targets.agg(F.max("_c")).first()[0] or 0
+        if biggest <= max_bucket_rows or (previous is not None and biggest >= previous):
+            break
+        previous = biggest
+        width = width / refine
+        rows = materialize(
+            region.select(*keys, "_name", "_v", F.floor(F.col("_v") / F.lit(width)).alias("_b"))
+        )
+        named = True
+        fine = rows.groupBy(*keys, "_name", "_b").agg(F.count(F.lit(1)).alias("_c"))
+        below = Window.partitionBy(*keys, "_name").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        fine = fine.withColumn("_below", F.coalesce(F.sum("_c").over(below), F.lit(0)))
+        prior = targets.select(*keys, "_name", F.col("_r").alias("_pr"), "n")
+        targets = materialize(
+            fine.join(prior, [*keys, "_name"])
+            .where((F.col("_below") < F.col("_pr")) & (F.col("_pr") <= F.col("_below") + F.col("_c")))
+            .select(*keys, "_name", "_b", "n", (F.col("_pr") - F.col("_below")).alias("_r"), "_c")
+        )
+    in_bucket = Window.partitionBy(*keys, "_name", "_b").orderBy("_v")
+    picked = (
+        region.withColumn("_rn", F.row_number().over(in_bucket))
+        .where(F.col("_rn") == F.col("_r"))
+        .select(*keys, "n", "_name", "_v")
     )
-    picked = targets.join(ranked, [*keys, "_b", "_r"]).select(*keys, "n", "_name", "_v")
-    out = picked.groupBy(*keys, "n").pivot("_name", list(percents)).agg(F.first("_v"))
-    return out
+    return picked.groupBy(*keys, "n").pivot("_name", list(percents)).agg(F.first("_v"))

@@ -297,10 +297,16 @@ def returned_loans(lent: DataFrame) -> DataFrame:
 
 
 @report
-def rental_duration_percentiles(t: RentalTables) -> DataFrame:
-    """Exact nearest-rank median and 90th percentile of hours out, per store."""
+def rental_duration_percentiles(t: RentalTables, max_bucket_rows: int = 1_000_000) -> DataFrame:
+    """Exact nearest-rank median and 90th percentile of hours out, per store.
+
+    ``max_bucket_rows`` bounds how many values of one store are ever ranked
+    row by row (see ``nearest_rank_percentiles``).
+    """
     back = returned_loans(loans_with_copy(t, ["rental_date", "return_date"]))
-    pct = nearest_rank_percentiles(back, ["store_id"], "hours_out", {"p50_hours": 50, "p90_hours": 90})
+    pct = nearest_rank_percentiles(
+        back, ["store_id"], "hours_out", {"p50_hours": 50, "p90_hours": 90}, max_bucket_rows=max_bucket_rows
+    )
     return pct.select("store_id", F.col("n").cast("bigint").alias("returned"), "p50_hours", "p90_hours")
 
 

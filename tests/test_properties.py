@@ -62,3 +62,14 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, report):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == shifted
+
+
+@pytest.mark.parametrize("limit", [1_000_000, 50, 3])
+def test_exact_percentiles_refine_large_buckets(spark, sf001, limit):
+    import oracle
+    from marquee.plans.sql import reference_sql
+
+    df = stores.rental_duration_percentiles(spark, sf001, max_bucket_rows=limit)
+    cols, got = oracle.rows_of_spark(df)
+    want = oracle.rows_of_sql(oracle.duck(sf001), reference_sql("rental_duration_percentiles"), cols)
+    assert oracle.diff(got, want) is None
