@@ -25,6 +25,10 @@ from marquee.sources.tables import RentalTables
 MONEY = "decimal(15,2)"
 
 
+def _is_session(obj) -> bool:
+    return isinstance(obj, SparkSession) or (hasattr(obj, "read") and hasattr(obj, "createDataFrame"))
+
+
 def report(fn):
     """Let a report be called as ``fn(tables, ...)`` or ``fn(spark, folder, ...)``.
 
@@ -33,7 +37,7 @@ def report(fn):
 
     @functools.wraps(fn)
     def wrapper(*args, **kwargs):
-        if len(args) >= 2 and isinstance(args[0], SparkSession) and isinstance(args[1], str):
+        if len(args) >= 2 and _is_session(args[0]) and isinstance(args[1], str):
             args = (RentalTables.from_folder(args[0], args[1]),) + tuple(args[2:])
         return fn(*args, **kwargs)
 
