@@ -22,6 +22,7 @@ from marquee.operators.pairs import member_pairs
 from marquee.operators.ranking import top_k
 from marquee.plans.common import genre_links, loans_with_copy, report
 from marquee.plans.stores import returned_loans
+from marquee.session import materialize
 from marquee.sources.tables import RentalTables
 
 HOUSE_ACCOUNT = 1
@@ -99,9 +100,15 @@ def sample_rentals_by_store(t: RentalTables, fraction: float = 0.01, seed: int =
 
 
 def minhash_signatures(edges: DataFrame, member: str, item: str, num_hashes: int) -> DataFrame:
-    """(member, h, value): per member and hash function h the least hash of its items."""
+    """(member, h, value): per member and hash function h the least hash of its items.
+
+    Edges are first placed by member, so the many (member, h) rows of one
+    member are reduced to their minima inside one task and the aggregation
+    needs no further shuffle.
+    """
     hashes = F.explode(F.sequence(F.lit(0), F.lit(num_hashes - 1))).alias("h")
-    with_h = edges.select(member, item, hashes)
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with_h = edges.repartition(parts, member).select(member, item, hashes)
     return with_h.groupBy(member, "h").agg(F.min(F.xxhash64(F.col(item), F.col("h"))).alias("value"))
 
 
@@ -150,7 +157,8 @@ def approx_customer_pair_similarity(
     sets = edges.groupBy("customer_id").agg(F.array_sort(F.collect_list("film_id")).alias("films")).where(
         F.size("films") >= min_films
     )
-    edges = edges.join(sets.select("customer_id"), "customer_id", "left_semi")
+    edges = materialize(edges.join(sets.select("customer_id"), "customer_id", "left_semi"))
+    sets = edges.groupBy("customer_id").agg(F.array_sort(F.collect_list("film_id")).alias("films"))
     sig = minhash_signatures(edges, "customer_id", "film_id", bands * rows_per_band)
     band_keys = (
         sig.withColumn("band", (F.col("h") / F.lit(rows_per_band)).cast("int"))
