@@ -1,9 +1,9 @@
 """Spark session settings for the rental jobs.
 
-On a cluster the session comes from the platform; ``configure`` only adds
-what the jobs rely on when it is not set yet: adaptive execution (runtime
-coalescing, skew-join splitting, size-checked broadcast), and a checkpoint
-folder for tests when the cluster names none.
+On a cluster the session comes from the platform and the jobs change none
+of its settings. ``local_session`` makes one for tests and single machines,
+with adaptive execution on (runtime coalescing, skew-join splitting,
+size-checked broadcast).
 """
 
 from __future__ import annotations
@@ -50,8 +50,9 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Set by the cluster; only when it is unset (local runs, tests) a fresh
-    folder is made under the system temporary directory.
+    The cluster names the folder. Only a local session may go without: it
+    then gets a fresh folder under the system temporary directory, which
+    all of its threads can read.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -60,17 +61,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    local = tempfile.mkdtemp(prefix="marquee-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    local = tempfile.mkdtemp(prefix="marquee-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path for intermediate tables, inside the shared checkpoint folder."""
-    return os.path.join(checkpoint_dir(spark), name)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and continue from the stored rows.
 
