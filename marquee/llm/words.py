@@ -95,6 +95,23 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
         at = end
 
 
+def hash_spans(codes: np.ndarray, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span ``codes[start:end]``, from a random odd 64-bit value for each code; spans are in order."""
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    at = 0
+    while at < len(starts):
+        low = starts[at]
+        end = max(at + 1, int(np.searchsorted(ends, low + _BLOCK, side="right")))
+        high = ends[end - 1]
+        up, down = _POWERS.upto(max(_BLOCK, int(high - low)))
+        sums = np.zeros(high - low + 1, dtype=np.uint64)
+        np.cumsum(values[codes[low:high]] * up[: high - low], out=sums[1:])
+        here = starts[at:end] - low
+        hashes[at:end] = (sums[ends[at:end] - low] - sums[here]) * down[here]
+        at = end
+    return mix(hashes)
+
+
 def hash_words(texts: pa.Array, word_bytes: np.ndarray = SPACED) -> Words:
     """Find and hash the words of every text."""
     data, offsets = text_bytes(texts)
@@ -108,19 +125,8 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray = SPACED) -> Words:
     finals = offsets[1:][offsets[1:] > 0] - 1
     last[finals] = inside[finals]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    hashes = np.empty(len(starts), dtype=np.uint64)
-    at = 0
-    while at < len(starts):
-        low = starts[at]
-        end = max(at + 1, int(np.searchsorted(ends, low + _BLOCK, side="right")))
-        high = ends[end - 1]
-        up, down = _POWERS.upto(max(_BLOCK, int(high - low)))
-        sums = np.zeros(high - low + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[data[low:high]] * up[: high - low], out=sums[1:])
-        here = starts[at:end] - low
-        hashes[at:end] = (sums[ends[at:end] - low] - sums[here]) * down[here]
-        at = end
-    return Words(mix(hashes), starts, ends, np.searchsorted(starts, offsets))
+    hashes = hash_spans(data, _BYTE_VALUES, starts, ends)
+    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
 def hash_word(word: str) -> int:
