@@ -16,7 +16,8 @@ full shingle sets are similar enough:
   smallest one, which joins large groups of copies with few comparisons;
 * what is still apart after that is compared pair by pair, unless the
   shingles that each side shares with any candidate at all are too few to
-  reach the threshold.
+  reach the threshold. Large buckets are cut into blocks and two blocks are
+  compared in one task, which returns no more links than join its groups.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ from marquee.llm.words import SPACED, hash_words, mix, shingles, slices
 from marquee.operators.components import connected_components
 from marquee.session import materialize
 
+#: Documents of a bucket whose sets are compared in one task, and the size from which buckets are cut into such blocks.
+BLOCK_ROWS = 512
+LARGE_BUCKET = 64
 SIGNATURE = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"
 
 
@@ -116,6 +120,50 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(shared * 100 >= union * percent).select("low", "high")
 
 
+def _links_between_blocks(percent: int):
+    """Links that join the groups of two blocks of a bucket, or of one block with itself."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        ids, groups = rows["doc_id"].to_numpy(), rows["component_id"].to_numpy().copy()
+        sets = rows["items"].combine_chunks()
+        bounds, items = sets.offsets.to_numpy().astype(np.int64), sets.values.to_numpy()
+        sizes = np.diff(bounds)
+        names, place = np.unique(items, return_inverse=True)
+        blocks = rows["block"].to_numpy()
+        left, right = np.flatnonzero(blocks == blocks.min()), blocks == blocks.max()
+        found = []
+        for a in left:
+            if not (right & (groups != groups[a])).any():
+                continue
+            mark = np.zeros(len(names), dtype=np.int64)
+            mark[place[bounds[a] : bounds[a + 1]]] = 1
+            shared = np.add.reduceat(mark[place], bounds[:-1])
+            linked = right & (groups != groups[a]) & (shared * 100 >= (sizes + sizes[a] - shared) * percent)
+            for b in np.flatnonzero(linked):
+                if groups[b] != groups[a]:
+                    found.append(sorted((int(ids[a]), int(ids[b]))))
+                    groups[groups == groups[b]] = groups[a]
+        low, high = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"low": pa.array(low, pa.int64()), "high": pa.array(high, pa.int64())})
+
+    return run
+
+
+def _block_links(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links within large buckets between documents that are still in different groups."""
+    n_blocks = F.ceil(F.col("n_docs") / BLOCK_ROWS).cast("int")
+    block = F.pmod(F.xxhash64("doc_id"), n_blocks).cast("int")
+    placed = apart.withColumns({"block": block, "other": F.explode(F.sequence(F.lit(0), n_blocks - 1))})
+    return (
+        placed.withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")})
+        .select("band", "one", "two", "block", "doc_id", "component_id")
+        .join(sets, "doc_id")
+        .groupBy("band", "one", "two")
+        .applyInArrow(_links_between_blocks(percent), "low bigint, high bigint")
+        .distinct()
+    )
+
+
 def near_duplicates(
     docs: DataFrame, shingle: int = 5, percent: int = 80, bands: int = 32, rows: int = 4
 ) -> DataFrame:
@@ -186,11 +234,12 @@ def near_duplicates(
     )
     mixed = (
         labelled.groupBy("band")
-        .agg(F.min("component_id").alias("one"), F.max("component_id").alias("two"))
+        .agg(F.min("component_id").alias("one"), F.max("component_id").alias("two"), F.count(F.lit(1)).alias("n_docs"))
         .where("one < two")
-        .select("band")
+        .select("band", "n_docs")
     )
-    apart = materialize(labelled.join(mixed, "band", "left_semi"))
+    mixed = materialize(labelled.join(materialize(mixed), "band"))
+    apart = mixed.where(F.col("n_docs") < LARGE_BUCKET).drop("n_docs")
     other = apart.select("band", *[F.col(c).alias(f"other_{c}") for c in apart.columns if c != "band"])
     rest = (
         apart.join(other, "band")
@@ -200,7 +249,8 @@ def near_duplicates(
         .distinct()
         .join(stars, ["low", "high"], "left_anti")
     )
-    more = materialize(_confirmed(materialize(rest), sets, percent))
+    large = _block_links(mixed.where(F.col("n_docs") >= LARGE_BUCKET), sets, percent)
+    more = materialize(_confirmed(materialize(rest), sets, percent).unionByName(large))
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more), "low", "high")
 
