@@ -3,8 +3,8 @@
 Every hashed word and every hashed run of three and four bytes has a learned
 vector. A document is the average of its vectors, and a softmax over two
 classes tells how likely it is of good quality. Vectors and output weights
-are trained together by stochastic gradient descent in numpy on a bounded
-sample of labelled documents.
+are trained together by stochastic gradient descent in numpy, in one task on a
+bounded sample of labelled documents.
 
 The output is linear in the average, so for scoring each hashed feature
 shrinks to one number, and a document's score is the mean of its features'
@@ -76,8 +76,13 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 features.append(names.astype(np.int32))
                 shares.append((counts / max(1, len(own))).astype(np.float32))
             yield pa.RecordBatch.from_arrays(
-                [part.column("quality"), pa.array(features, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))],
-                names=["quality", "features", "shares"],
+                [
+                    part.column("doc_id"),
+                    part.column("quality"),
+                    pa.array(features, pa.list_(pa.int32())),
+                    pa.array(shares, pa.list_(pa.float32())),
+                ],
+                names=["doc_id", "quality", "features", "shares"],
             )
 
 
@@ -125,7 +130,19 @@ def _scores(model: Model, threshold: float):
     return run
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 6000) -> Model:
+def _trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Train on all rows of the task and give the model as one row."""
+    bags, labels, ids = [], [], []
+    for batch in batches:
+        ids += batch.column("doc_id").to_pylist()
+        labels += batch.column("quality").to_pylist()
+        bags += [(f.values.to_numpy(), s.values.to_numpy()) for f, s in zip(batch["features"], batch["shares"], strict=True)]
+    order = np.argsort(np.array(ids, dtype=np.int64), kind="stable")
+    model = train([bags[i] for i in order], np.array(labels, dtype=np.int64)[order])
+    yield pa.RecordBatch.from_arrays([pa.array([model.values.tobytes()]), pa.array([model.bias])], names=["weights", "bias"])
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 3000) -> Model:
     """Learn from at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     One document in five (by a checksum of its id) is never learned from.
@@ -138,14 +155,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 6000) -> Mod
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").mapInArrow(
-        _bags, "quality int, features array<int>, shares array<float>"
-    ).toArrow()
-    bags = [
-        (features.values.to_numpy(), shares.values.to_numpy())
-        for features, shares in zip(rows["features"], rows["shares"], strict=True)
-    ]
-    return train(bags, rows["quality"].to_numpy())
+    bags = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").mapInArrow(
+        _bags, "doc_id bigint, quality int, features array<int>, shares array<float>"
+    )
+    row = bags.repartition(1).mapInArrow(_trained, "weights binary, bias double").first()
+    return Model(np.frombuffer(row.weights, dtype=np.float32), row.bias) if row else train([], np.empty(0))
 
 
 def _held_out(doc_id):
