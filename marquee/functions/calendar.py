@@ -1,8 +1,8 @@
 """Calendar arithmetic on zone-less timestamps.
 
-Loan times are TIMESTAMP_NTZ: wall-clock values with no zone. Differences
-are taken with ``timestampdiff`` on the zone-less values, so the session
-time zone and daylight-saving changes never shift a duration.
+Loan times are TIMESTAMP_NTZ: wall-clock values with no zone. Differences are
+taken as days between the dates plus the difference of the times of day, so
+the session time zone and daylight-saving changes never shift a duration.
 """
 
 from __future__ import annotations
@@ -25,9 +25,16 @@ def day_of(c) -> Column:
     return F.to_date(_col(c))
 
 
+def _micros_of_day(ts: Column) -> Column:
+    minutes = F.hour(ts) * 60 + F.minute(ts)
+    return minutes.cast("bigint") * F.lit(60_000_000) + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+
+
 def micros_between(start, end) -> Column:
     """Whole microseconds from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    start, end = _col(start), _col(end)
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("bigint")
+    return days * F.lit(86_400_000_000) + _micros_of_day(end) - _micros_of_day(start)
 
 
 def hours_between(start, end) -> Column:

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.calendar import micros_between
 from marquee.session import materialize
 
 
@@ -68,7 +69,7 @@ def gap_sessions(df: DataFrame, key: str, time_col: str, gap_seconds: int, count
         .withColumn(
             "_starts",
             F.col("_prev").isNull()
-            | (F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col(time_col)) >= F.lit(gap_us)),
+            | (micros_between(F.col("_prev"), F.col(time_col)) >= F.lit(gap_us)),
         )
         .withColumn("_start_time", F.when(F.col("_starts"), F.col(time_col)))
     )

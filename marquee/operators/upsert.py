@@ -1,10 +1,12 @@
 """Keyed upsert of batches into a Parquet table, keeping each key's newest row.
 
-The target is stored partitioned by a hash bucket of the key. A batch is
-merged by reading only the buckets it touches, keeping per key the row
-with the greatest version, and replacing just those buckets (dynamic
-partition overwrite). The merged buckets are checkpointed before they are
-written, because Spark cannot overwrite files it is still reading.
+A table is a set of buckets. A batch reads the buckets that its keys fall
+into, keeps per key the row with the greatest version and writes these
+buckets to a new folder. Then one small file that lists every bucket's
+current folder is put in place by a rename. Until that moment readers and
+reruns see the old table, whole; from then on the new one. Nothing is
+overwritten, so a stop at any point loses no row, and older folders stay
+until the table's owner removes them.
 
 Keeping the newest version makes the merge order-free and idempotent: any
 split of the input into batches, in any order, and any batch run twice,
@@ -13,62 +15,105 @@ give the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.versions import latest_per_key
-from marquee.session import checkpoint_dir
+from marquee.session import materialize
 
 BUCKET = "key_bucket"
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _files(spark: SparkSession, path: str):
+    """The JVM's file system for a path, and the path as it wants it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def _newest_version(spark: SparkSession, target: str) -> int:
+    files, folder = _files(spark, f"{target}/versions")
+    if not files.exists(folder):
+        return 0
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return max((int(name) for name in names if name.isdigit()), default=0)
+
+
+def stored_buckets(spark: SparkSession, target: str) -> dict[str, str]:
+    """Each bucket of the table with its current folder below ``target``; empty for a table not yet written."""
+    version = _newest_version(spark, target)
+    if not version:
+        return {}
+    files, path = _files(spark, f"{target}/versions/{version}")
+    stream = files.open(path)
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def _switch(spark: SparkSession, target: str, buckets: dict[str, str]) -> None:
+    """Make ``buckets`` the table's current state."""
+    version = _newest_version(spark, target) + 1
+    files, draft = _files(spark, f"{target}/versions/draft-{uuid.uuid4().hex}")
+    stream = files.create(draft)
+    stream.write(bytearray(json.dumps(buckets), "utf-8"))
+    stream.close()
+    if not files.rename(draft, _files(spark, f"{target}/versions/{version}")[1]):
+        raise RuntimeError(f"another writer has changed {target} in the meantime")
+
+
+def read_upserted(
+    spark: SparkSession, target: str, cols: list[str] | None = None, buckets: list[str] | None = None
+) -> DataFrame | None:
+    """The table's current rows, of some buckets or of all; None where there are none."""
+    stored = stored_buckets(spark, target)
+    paths = [f"{target}/{folder}" for bucket, folder in sorted(stored.items()) if buckets is None or bucket in buckets]
+    if not paths:
+        return None
+    rows = spark.read.parquet(*paths)
+    return rows.select(*cols) if cols else rows
+
+
+def _bucket(keys: list[str], buckets: int, group: Column | None) -> Column:
+    split = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string")
+    return split if group is None else F.concat_ws("_", F.coalesce(group.cast("string"), F.lit("none")), split)
+
+
+def _touched(rows: DataFrame) -> list[str]:
+    return [row[0] for row in rows.select(BUCKET).distinct().collect()]
+
+
+def stored_beside(
+    batch: DataFrame, target: str, key: str, buckets: int = 4, bucket_by: Column | None = None
+) -> DataFrame | None:
+    """The table's rows in the buckets that a batch touches: all that its keys can meet."""
+    touched = _touched(batch.select(_bucket([key], buckets, bucket_by).alias(BUCKET)))
+    return read_upserted(batch.sparkSession, target, buckets=touched)
 
 
 def upsert_latest(
-    batch: DataFrame,
-    target: str,
-    key: str | list[str],
-    version: str,
-    buckets: int = 64,
-    bucket_by: Column | None = None,
+    batch: DataFrame, target: str, key: str | list[str], version: str, buckets: int = 4, bucket_by: Column | None = None
 ) -> None:
     """Merge ``batch`` into the table at ``target``: per ``key`` the row with the greatest ``version`` wins.
 
     Rows are stored by ``bucket_by``, an expression of columns that never
-    change for a key (so all versions of a key share a bucket); by default a
-    hash of the key into ``buckets``. A bucket that follows time, such as the
-    loan month, keeps each batch's rewrite to the few recent buckets it
-    touches.
+    change for a key, such as the loan month, and within it by a hash of the
+    key into ``buckets`` parts. Choose ``buckets`` so that a part fits one
+    task; a table must always be given the same. An empty batch changes nothing.
     """
     spark = batch.sparkSession
     keys = [key] if isinstance(key, str) else list(key)
-    cols = batch.columns
-    if bucket_by is None:
-        bucket_by = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    incoming = latest_per_key(batch, keys, version).withColumn(BUCKET, bucket_by.cast("string"))
-    if _exists(spark, target):
-        touched = incoming.select(BUCKET).distinct()
-        current = spark.read.parquet(target).join(touched, BUCKET, "left_semi").select(*cols, BUCKET)
-        merged = latest_per_key(current.unionByName(incoming), keys, version)
-    else:
-        merged = incoming
-    checkpoint_dir(spark)
-    merged = merged.repartition(BUCKET).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(target)
-    )
-
-
-def read_upserted(spark, target: str, cols: list[str]) -> DataFrame:
-    """The target table without its bucket column."""
-    return spark.read.parquet(target).select(*cols)
-
-
+    cols, bucket = batch.columns, _bucket(keys, buckets, bucket_by)
+    incoming = materialize(latest_per_key(batch, keys, version).withColumn(BUCKET, bucket))
+    touched = _touched(incoming)
+    if not touched:
+        return
+    merged, current = incoming, read_upserted(spark, target, cols, touched)
+    if current is not None:
+        merged = latest_per_key(current.withColumn(BUCKET, bucket).unionByName(incoming), keys, version)
+    folder = f"data/{uuid.uuid4().hex}"
+    merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{target}/{folder}")
+    _switch(spark, target, stored_buckets(spark, target) | {name: f"{folder}/{BUCKET}={name}" for name in touched})

@@ -192,7 +192,7 @@ def film_title_search(t: RentalTables, title: str | None = None, store_id: int =
     """
     films = t.film.select("film_id", "title")
     if title is not None:
-        films = films.where(title_key("title") == F.upper(F.trim(F.lit(title))))
+        films = films.where(title_key("title") == title_key(F.lit(title)))
     copies = t.inventory.where(F.col("store_id") == store_id).select("inventory_id", "film_id")
     return copies.join(films, "film_id").select("inventory_id", "film_id", "title")
 

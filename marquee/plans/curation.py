@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.calendar import micros_between, wall_clock
 from marquee.operators.upsert import read_upserted, upsert_latest
 from marquee.operators.versions import latest_per_key
 from marquee.plans.common import MONEY, loan_payments, loans, report
@@ -77,15 +78,17 @@ def rental_current_upsert(t: RentalTables, target: str | None = None, batch_unit
     """
     spark = t.spark
     target = run_folder(spark, "rental_current", target)
-    period = F.date_trunc(batch_unit, F.col("last_update"))
-    rows = t.rental.withColumn("_batch", period)
-    batches = [r["_batch"] for r in rows.select("_batch").distinct().orderBy("_batch").collect()]
-    for b in batches:
-        batch = rows.where(F.col("_batch") == F.lit(b)).select(*RENTAL_COLUMNS)
+    rows = t.rental.select(*RENTAL_COLUMNS)
+    # Whole periods as text bounds: the scan then skips row groups outside a batch's range.
+    period = F.trunc(F.to_date("last_update"), batch_unit)
+    starts = [str(r[0]) for r in rows.select(period.alias("start")).distinct().orderBy("start").collect()]
+    for start, end in zip(starts, [*starts[1:], None], strict=True):
+        batch = rows.where(F.col("last_update") >= wall_clock(start))
+        if end:
+            batch = batch.where(F.col("last_update") < wall_clock(end))
         upsert_latest(batch, target, "rental_id", "last_update", bucket_by=loan_month())
-    if not batches:
-        return spark.createDataFrame([], SCHEMAS["rental"])
-    return read_upserted(spark, target, RENTAL_COLUMNS)
+    merged = read_upserted(spark, target, RENTAL_COLUMNS)
+    return spark.createDataFrame([], SCHEMAS["rental"]) if merged is None else merged
 
 
 @report
@@ -99,7 +102,7 @@ def rental_fact_build(t: RentalTables, out_dir: str | None = None) -> DataFrame:
     inv = t.inventory.select("inventory_id", "film_id", "store_id")
     film = t.film.select("film_id", "title")
     paid = loan_payments(t).select("rental_id", F.col("paid").alias("amount_paid"))
-    days = F.floor(F.timestamp_diff("MICROSECOND", F.col("rental_date"), F.col("return_date")) / F.lit(86_400_000_000))
+    days = F.floor(micros_between(F.col("rental_date"), F.col("return_date")) / F.lit(86_400_000_000))
     fact = (
         loans(t)
         .join(inv, "inventory_id", "left")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.calendar import month_of, wall_clock
+from marquee.functions.calendar import micros_between, month_of, wall_clock
 from marquee.functions.keys import email_key, title_key
 from marquee.operators.ranking import first_within
 from marquee.operators.sequences import gap_sessions
@@ -175,7 +175,7 @@ def customer_reactivation(t: RentalTables, lapse_days: int = 90) -> DataFrame:
             "customer_id",
             "lapsed_from",
             F.col("session_start").alias("returned_at"),
-            (F.timestamp_diff("MICROSECOND", F.col("lapsed_from"), F.col("session_start")) / F.lit(86_400_000_000.0)).alias(
+            (micros_between(F.col("lapsed_from"), F.col("session_start")) / F.lit(86_400_000_000.0)).alias(
                 "gap_days"
             ),
             F.col("loans").alias("loans_after"),
@@ -290,7 +290,7 @@ def overdue_rentals(t: RentalTables, as_of="2025-01-15 00:00:00") -> DataFrame:
     over = due.where(
         F.col("return_date").isNull() & (F.col("rental_date") <= moment) & (F.col("due_date") < moment)
     )
-    days = F.floor(F.timestamp_diff("MICROSECOND", F.col("due_date"), moment) / F.lit(86_400_000_000))
+    days = F.floor(micros_between(F.col("due_date"), moment) / F.lit(86_400_000_000))
     return over.select(
         "rental_id", "customer_id", "film_id", "store_id", "due_date", days.cast("bigint").alias("days_overdue")
     )

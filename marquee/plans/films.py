@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.calendar import month_of
@@ -10,6 +10,7 @@ from marquee.functions.keys import title_key
 from marquee.operators.ranking import rank_within, top_k
 from marquee.plans.common import MONEY, credits, genre_links, loans, loans_with_copy, report
 from marquee.plans.stores import store_loan_payments
+from marquee.session import materialize
 from marquee.sources.tables import RentalTables
 
 
@@ -52,7 +53,7 @@ def film_last_activity(t: RentalTables, title: str | None = None, store_id: int
     """
     films = t.film.select("film_id", title_key("title").alias("title"))
     if title is not None:
-        films = films.where(F.col("title") == F.upper(F.trim(F.lit(title))))
+        films = films.where(F.col("title") == title_key(F.lit(title)))
     lent = loans_with_copy(t, ["rental_date", "return_date"]).join(films, "film_id")
     return (
         lent.groupBy("title")
@@ -77,7 +78,7 @@ def film_availability(t: RentalTables, title: str | None = None, store_id: int =
     copies = t.inventory.where(F.col("store_id") == store_id).select("inventory_id", "film_id", "store_id")
     films = t.film.select("film_id", "title")
     if title is not None:
-        films = films.where(title_key("title") == F.upper(F.trim(F.lit(title))))
+        films = films.where(title_key("title") == title_key(F.lit(title)))
     copies = copies.join(films, "film_id")
     out = loans(t).where(F.col("return_date").isNull()).select("inventory_id").distinct().withColumn("_out", F.lit(1))
     return (
@@ -115,3 +116,30 @@ def actor_revenue(t: RentalTables) -> DataFrame:
     )
     actor = t.actor.select("actor_id", "first_name", "last_name")
     return per_actor.join(actor, "actor_id", "left").select("actor_id", "first_name", "last_name", "films", "revenue")
+
+
+@report
+def store_film_gaps(t: RentalTables, k: int = 20) -> DataFrame:
+    """For each store the k most rented films that it has never stocked, with their loans and how many stores hold them.
+
+    A store that stocks s films finds its k gaps among the k + s most rented
+    films, so each store looks at that many ranks and no store meets every film.
+    """
+    stock = materialize(t.inventory.select("store_id", "film_id").distinct())
+    holders = stock.groupBy("film_id").agg(F.countDistinct("store_id").alias("stores"))
+    lent = loans_with_copy(t, []).groupBy("film_id").agg(F.count(F.lit(1)).alias("loans"))
+    reach = t.store.select("store_id").join(stock, "store_id", "left").groupBy("store_id").agg(
+        (F.count("film_id") + k).cast("int").alias("_reach")
+    )
+    furthest = reach.agg(F.max("_reach")).first()[0] or 0
+    films = t.film.select("film_id", "title").join(lent, "film_id").join(holders, "film_id")
+    leaders = films.orderBy(F.col("loans").desc(), "film_id").limit(furthest)
+    leaders = leaders.withColumn("_rank", F.row_number().over(Window.orderBy(F.col("loans").desc(), "film_id")))
+    looked_at = reach.select("store_id", F.explode(F.sequence(F.lit(1), "_reach")).alias("_rank"))
+    gaps = looked_at.join(materialize(leaders), "_rank").join(stock, ["store_id", "film_id"], "left_anti")
+    order = Window.partitionBy("store_id").orderBy("_rank")
+    return (
+        gaps.withColumn("gap_rank", F.row_number().over(order))
+        .where(F.col("gap_rank") <= k)
+        .select("store_id", "gap_rank", "film_id", "title", "loans", "stores")
+    )

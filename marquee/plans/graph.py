@@ -15,9 +15,12 @@ executor only repeats the current round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.components import connected_components
 from marquee.operators.pairs import member_pairs, mirror_pairs
 from marquee.plans.common import credits, report
 from marquee.session import checkpoint_dir
@@ -30,34 +33,19 @@ def _fixed(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def min_label_components(edges: DataFrame, node: str, via: str, max_rounds: int = 200) -> DataFrame:
-    """(node, component_id): the smallest node id connected to each node through shared ``via`` values.
-
-    Alternates min-label steps node -> via -> node until no label changes.
-    """
-    spark = edges.sparkSession
-    edges = _fixed(spark, edges.select(node, via).distinct())
-    labels = _fixed(spark, edges.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(max_rounds):
-        via_label = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("_vl"))
-        proposed = edges.join(via_label, via).groupBy(node).agg(F.min("_vl").alias("_nl"))
-        updated = labels.join(proposed, node, "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label")
-        )
-        updated = _fixed(spark, updated)
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), node).where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component_id")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-
-
 @report
 def costar_components(t: RentalTables) -> DataFrame:
     """Each credited actor with the smallest actor id it is connected to and that group's size."""
-    comp = min_label_components(credits(t), "actor_id", "film_id")
+    cast = credits(t).select("actor_id", "film_id")
+    # Linking a film's cast to its smallest actor id joins it as well as all its pairs would.
+    firsts = _fixed(t.spark, cast.groupBy("film_id").agg(F.min("actor_id").alias("_first")))
+    groups = connected_components(cast.join(firsts, "film_id"), "_first", "actor_id")
+    comp = (
+        cast.select("actor_id")
+        .distinct()
+        .join(groups.withColumnRenamed("node", "actor_id"), "actor_id", "left")
+        .select("actor_id", F.coalesce("component_id", "actor_id").alias("component_id"))
+    )
     sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component_id").select("actor_id", "component_id", "component_size")
 
@@ -74,7 +62,7 @@ def _most_credited_actor(t: RentalTables) -> int | None:
 
 
 @report
-def actor_separation(t: RentalTables, source_actor_id: int | None = None, max_hops: int = 1000) -> DataFrame:
+def actor_separation(t: RentalTables, source_actor_id: int | None = None) -> DataFrame:
     """Fewest co-star hops from ``source_actor_id`` to every reachable actor (source at 0).
 
     A breadth-first search over actor -> film -> actor steps; films already
@@ -93,7 +81,7 @@ def actor_separation(t: RentalTables, source_actor_id: int | None = None, max_ho
         return spark.createDataFrame([], "actor_id bigint, hops int")
     reached = frontier.withColumn("hops", F.lit(0))
     seen_films = spark.createDataFrame([], "film_id bigint")
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):
         films = edges.join(frontier, "actor_id").select("film_id").distinct().join(seen_films, "film_id", "left_anti")
         films = _fixed(spark, films)
         nxt = (
@@ -108,7 +96,6 @@ def actor_separation(t: RentalTables, source_actor_id: int | None = None, max_ho
         seen_films = _fixed(spark, seen_films.unionByName(films))
         reached = _fixed(spark, reached.unionByName(nxt.withColumn("hops", F.lit(hop))))
         frontier = nxt
-    raise RuntimeError(f"search did not end within {max_hops} hops")
 
 
 def costar_edges(t: RentalTables) -> DataFrame:
@@ -120,7 +107,7 @@ def costar_edges(t: RentalTables) -> DataFrame:
 
 
 @report
-def actor_costar_rank(t: RentalTables, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 500) -> DataFrame:
+def actor_costar_rank(t: RentalTables, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank of actors on the co-star graph; actors without co-stars spread their rank evenly.
 
     Power iteration until no rank moves by more than ``tol`` relative to its
@@ -140,7 +127,7 @@ def actor_costar_rank(t: RentalTables, damping: float = 0.85, tol: float = 1e-10
         return spark.createDataFrame([], "actor_id bigint, rank double")
     ranks = _fixed(spark, ranks.withColumn("rank", F.lit(1.0 / n)))
     lone_mass = ranks.where("lone").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    while True:
         contrib = (
             weighted.join(ranks.select(F.col("actor_id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("actor_id"))
@@ -160,6 +147,5 @@ def actor_costar_rank(t: RentalTables, damping: float = 0.85, tol: float = 1e-10
         ).first()
         ranks = new.drop("_old")
         lone_mass = stats["lone_mass"] or 0.0
-        if stats["moved"] is not None and stats["moved"] <= tol:
-            break
-    return ranks.select("actor_id", "rank")
+        if stats["moved"] <= tol:
+            return ranks.select("actor_id", "rank")

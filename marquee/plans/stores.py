@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.calendar import day_of, hours_between, month_of, wall_clock
+from marquee.functions.calendar import day_of, hours_between, micros_between, month_of, wall_clock
 from marquee.operators.ranking import rank_within
 from marquee.operators.sequences import nearest_rank_percentiles, segmented_running_sum
 from marquee.plans.common import (
@@ -315,7 +315,7 @@ def inventory_utilization(t: RentalTables) -> DataFrame:
     """Per copy, idle ones included: loans, days out, open loans and the last rental date."""
     lent = loans(t)
     ok_return = F.col("return_date").isNotNull() & (F.col("return_date") >= F.col("rental_date"))
-    days = F.timestamp_diff("MICROSECOND", F.col("rental_date"), F.col("return_date")) / F.lit(86_400_000_000.0)
+    days = micros_between(F.col("rental_date"), F.col("return_date")) / F.lit(86_400_000_000.0)
     per_copy = lent.groupBy("inventory_id").agg(
         F.count(F.lit(1)).alias("_loans"),
         F.sum(F.when(ok_return, days)).alias("_days"),

@@ -76,8 +76,10 @@ class RentalTables:
         return cls(spark, lambda name: read_table(spark, folder, name, verify), verify, curated)
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, namespace: str, verify: bool = True) -> "RentalTables":
-        """Tables registered in a catalog namespace, e.g. ``rental`` or ``global_temp``."""
+    def from_catalog(
+        cls, spark: SparkSession, namespace: str, verify: bool = True, curated: bool = False
+    ) -> "RentalTables":
+        """Tables registered in a catalog namespace, e.g. ``rental``; ``curated`` for the output of ``load_rental_model``."""
 
         def load(name: str) -> DataFrame:
             df = spark.table(f"{namespace}.{name}")
@@ -85,7 +87,7 @@ class RentalTables:
                 check_schema(name, df.schema)
             return df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
 
-        return cls(spark, load, verify)
+        return cls(spark, load, verify, curated)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "RentalTables":

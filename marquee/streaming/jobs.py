@@ -1,7 +1,7 @@
 """Streaming jobs: current-loan merge, payment dedup, revenue and loan counters, overdue alerts.
 
-Sinks are Parquet tables keyed by the report's key and stored with a
-``key_bucket`` partition (see ``marquee.operators.upsert``). A micro-batch
+Sinks are Parquet tables keyed by the report's key and stored in buckets
+(see ``marquee.operators.upsert``). A micro-batch
 is merged with ``foreachBatch`` keeping, per key, the row of the newest
 version, where the version is the micro-batch id or the row's own
 ``last_update``. Spark replays a micro-batch after a failure with the
@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.calendar import hour_of, wall_clock
-from marquee.operators.upsert import BUCKET, _exists, upsert_latest
+from marquee.operators.upsert import read_upserted, stored_beside, stored_buckets, upsert_latest
 from marquee.operators.versions import latest_per_key
 from marquee.plans.curation import loan_month
-from marquee.session import checkpoint_dir
+from marquee.session import materialize
 from marquee.sources.schemas import SCHEMAS
 
 MONEY = "decimal(15,2)"
@@ -60,8 +60,8 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str):
 
 
 def read_keyed(spark: SparkSession, target: str, cols: list[str]) -> DataFrame:
-    """The current rows of a keyed sink table."""
-    return spark.read.parquet(target).select(*cols)
+    """The current rows of a keyed sink table that has been written to."""
+    return read_upserted(spark, target, cols)
 
 
 # Current loan per rental_id ---------------------------------------------------------------
@@ -207,21 +207,14 @@ def start_open_loans(
     keep = ["rental_id", "rental_date", "inventory_id", "return_date", "last_update"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_per_key(batch.select(*keep), "rental_id", "last_update").withColumn(
-            BUCKET, loan_month()
-        )
-        checkpoint_dir(spark)
-        incoming = incoming.checkpoint(eager=True)
-        if _exists(spark, loans_path):
-            before = (
-                spark.read.parquet(loans_path)
-                .join(incoming.select(BUCKET).distinct(), BUCKET, "left_semi")
-                .select(
-                    "rental_id",
-                    F.col("inventory_id").alias("_old_copy"),
-                    F.col("return_date").isNull().alias("_was_open"),
-                    F.col("last_update").alias("_old_version"),
-                )
+        incoming = materialize(latest_per_key(batch.select(*keep), "rental_id", "last_update"))
+        stored = stored_beside(incoming, loans_path, "rental_id", bucket_by=loan_month())
+        if stored is not None:
+            before = stored.select(
+                "rental_id",
+                F.col("inventory_id").alias("_old_copy"),
+                F.col("return_date").isNull().alias("_was_open"),
+                F.col("last_update").alias("_old_version"),
             )
             paired = incoming.join(before, "rental_id", "left")
         else:
@@ -239,8 +232,9 @@ def start_open_loans(
         per_store = opened.unionByName(closed).join(copies, "inventory_id").groupBy("store_id").agg(
             F.sum("delta").alias("_d")
         )
-        if _exists(spark, stores_path):
-            current = spark.read.parquet(stores_path).select(
+        counts = read_upserted(spark, stores_path)
+        if counts is not None:
+            current = counts.select(
                 "store_id", F.col("open_loans").alias("_old"), F.col(VERSION).alias("_seen")
             )
             per_store = per_store.join(current, "store_id", "left").where(
@@ -254,7 +248,7 @@ def start_open_loans(
             F.lit(batch_id).cast("bigint").alias(VERSION),
         )
         upsert_latest(rows, stores_path, "store_id", VERSION)
-        upsert_latest(incoming.drop(BUCKET), loans_path, "rental_id", "last_update", bucket_by=loan_month())
+        upsert_latest(incoming, loans_path, "rental_id", "last_update", bucket_by=loan_month())
 
     return _writer(rentals, checkpoint, trigger, "open_loans").foreachBatch(apply).start()
 
@@ -262,10 +256,9 @@ def start_open_loans(
 def open_loans_by_store(spark: SparkSession, target: str, inventory: DataFrame) -> DataFrame:
     """Open loans per store holding copies, 0 for stores with none open."""
     stores = inventory.select("store_id").distinct()
-    path = f"{target}/stores"
-    if not _exists(spark, path):
+    counts = read_upserted(spark, f"{target}/stores", ["store_id", "open_loans"])
+    if counts is None:
         return stores.withColumn("open_loans", F.lit(0).cast("bigint"))
-    counts = spark.read.parquet(path).select("store_id", "open_loans")
     return stores.join(counts, "store_id", "left").select(
         "store_id", F.coalesce("open_loans", F.lit(0)).cast("bigint").alias("open_loans")
     )
@@ -322,40 +315,38 @@ def start_overdue_alerts(
             .withColumn("due_date", F.col("rental_date") + F.make_dt_interval(days=F.col("rental_duration")))
             .select(*keep)
         )
-        checkpoint_dir(spark)
-        incoming = incoming.withColumn(BUCKET, loan_month()).checkpoint(eager=True)
-        before = None
-        if _exists(spark, clock_path):
-            before = spark.read.parquet(clock_path).where(F.col("batch") < batch_id).agg(F.max("stream_time")).first()[0]
+        incoming = materialize(incoming)
+        clock = read_upserted(spark, clock_path)
+        before = clock.where(F.col("batch") < batch_id).agg(F.max("stream_time")).first()[0] if clock else None
         batch_max = batch.agg(F.max("last_update")).first()[0]
         now = max(t for t in (before, batch_max) if t is not None) if (before or batch_max) else None
         if now is None:
             return
         judged = []
-        if _exists(spark, loans_path):
-            stored = spark.read.parquet(loans_path)
-            seen = stored.join(incoming.select(BUCKET).distinct(), BUCKET, "left_semi").select(
-                "rental_id", F.col("last_update").alias("_stored")
-            )
+        changed = incoming
+        seen = stored_beside(incoming, loans_path, "rental_id", bucket_by=loan_month())
+        if seen is not None:
+            seen = seen.select("rental_id", F.col("last_update").alias("_stored"))
             changed = incoming.join(seen, "rental_id", "left").where(
                 F.col("_stored").isNull() | (F.col("last_update") > F.col("_stored"))
             )
-            if before is not None:
-                first_month = (before - dt.timedelta(days=int(longest) + 1)).strftime("%Y-%m")
+        if before is not None:
+            first_month = (before - dt.timedelta(days=int(longest) + 1)).strftime("%Y-%m")
+            recent = [bucket for bucket in stored_buckets(spark, loans_path) if bucket >= first_month]
+            stored = read_upserted(spark, loans_path, buckets=recent)
+            if stored is not None:
                 passing = (
-                    stored.where(F.col(BUCKET) >= F.lit(first_month))
-                    .where(F.col("return_date").isNull())
-                    .where((F.col("due_date") >= F.lit(before)) & (F.col("due_date") < wall_clock(now)))
+                    stored.where(F.col("return_date").isNull())
+                    .where((F.col("due_date") >= wall_clock(before)) & (F.col("due_date") < wall_clock(now)))
                     .join(changed.select("rental_id"), "rental_id", "left_anti")
                 )
                 judged.append(judge(passing, now).where(F.col("alert")))
-        else:
-            changed = incoming
         verdicts = judge(changed, now)
         # Raised alerts are written; a cleared verdict is written only to withdraw a raised alert.
         judged.append(verdicts.where(F.col("alert")))
-        if _exists(spark, alerts_path):
-            raised = spark.read.parquet(alerts_path).where(F.col("alert")).select("rental_id")
+        known = read_upserted(spark, alerts_path)
+        if known is not None:
+            raised = known.where(F.col("alert")).select("rental_id")
             judged.append(verdicts.where(~F.col("alert")).join(raised, "rental_id", "left_semi"))
         alerts = judged[0]
         for more in judged[1:]:
@@ -363,15 +354,15 @@ def start_overdue_alerts(
         upsert_latest(alerts.withColumn(VERSION, F.lit(batch_id).cast("bigint")), alerts_path, "rental_id", VERSION)
         clock = spark.createDataFrame([(batch_id, now)], "batch bigint, stream_time timestamp_ntz")
         upsert_latest(clock, clock_path, "batch", "stream_time", buckets=1)
-        upsert_latest(incoming.drop(BUCKET), loans_path, "rental_id", "last_update", bucket_by=loan_month())
+        upsert_latest(incoming, loans_path, "rental_id", "last_update", bucket_by=loan_month())
 
     return _writer(rentals, checkpoint, trigger, "overdue_alerts").foreachBatch(apply).start()
 
 
 def current_alerts(spark: SparkSession, target: str) -> DataFrame:
     """The alert table: loans whose newest alert row is raised."""
-    return (
-        spark.read.parquet(f"{target}/alerts")
-        .where(F.col("alert"))
-        .select("rental_id", "customer_id", "due_date", "returned_late")
-    )
+    alerts = read_upserted(spark, f"{target}/alerts")
+    if alerts is None:
+        schema = "rental_id bigint, customer_id bigint, due_date timestamp_ntz, returned_late boolean"
+        return spark.createDataFrame([], schema)
+    return alerts.where(F.col("alert")).select("rental_id", "customer_id", "due_date", "returned_late")
