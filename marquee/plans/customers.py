@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.calendar import micros_between, month_of, wall_clock
+from marquee.functions.calendar import add_days, micros_between, month_of, wall_clock
 from marquee.functions.keys import email_key, title_key
 from marquee.operators.ranking import first_within
 from marquee.operators.sequences import gap_sessions
@@ -189,11 +189,15 @@ def patron_conversion(t: RentalTables, within_days: int = 30) -> DataFrame:
 
     A patron converts when their first loan starts no later than
     ``within_days`` days after create_date. Re-registrations count as new
-    patron rows, as the store systems record them.
+    patron rows, as the store systems record them. Registrations whose
+    ``within_days`` days the loan records do not cover are left out.
     """
+    covered = loans(t).agg(F.min("rental_date").alias("since"), F.max("rental_date").alias("until")).first()
+    since, until = (wall_clock(moment or "9999-12-31") for moment in covered)
     first = customer_loans(t).groupBy("customer_id").agg(F.min("rental_date").alias("_first"))
     horizon = F.col("create_date") + F.make_dt_interval(days=F.lit(within_days))
-    joined = t.patron.select("customer_id", "store_id", "create_date").join(first, "customer_id", "left")
+    patrons = t.patron.where((F.col("create_date") >= since) & (horizon <= until))
+    joined = patrons.select("customer_id", "store_id", "create_date").join(first, "customer_id", "left")
     converted = F.col("_first").isNotNull() & (F.col("_first") <= horizon)
     return (
         joined.groupBy("store_id", month_of("create_date").alias("month"))
@@ -313,3 +317,40 @@ def late_returns_by_category(t: RentalTables) -> DataFrame:
         .agg(F.sum("_n").cast("bigint").alias("returned"), F.sum("_late").cast("bigint").alias("late"))
         .withColumn("late_share", F.col("late").cast("double") / F.col("returned").cast("double"))
     )
+
+
+@report
+def customer_balance(t: RentalTables, as_of: str = "2025-01-15 00:00:00", daily_fee: str = "1.00") -> DataFrame:
+    """What each customer owes at ``as_of``: rental rates and late fees of their loans, less what was paid for these.
+
+    A loan costs ``daily_fee`` for each full day between its due time and its
+    return (or ``as_of`` while it is out), at most the film's replacement cost.
+    """
+    moment = wall_clock(as_of)
+    film = t.film.select("film_id", "rental_duration", "rental_rate", "replacement_cost")
+    lent = (
+        loans(t)
+        .where(F.col("customer_id").isNotNull() & (F.col("rental_date") <= moment))
+        .join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
+        .join(film, "film_id")
+    )
+    until = F.least(F.coalesce("return_date", moment), moment)
+    late = F.floor(micros_between(add_days("rental_date", "rental_duration"), until) / F.lit(86_400_000_000))
+    fee = F.least(F.greatest(late, F.lit(0)).cast("int") * F.lit(daily_fee).cast("decimal(5,2)"), F.col("replacement_cost"))
+    paid = (
+        payments(t)
+        .where(F.col("rental_id").isNotNull() & (F.col("payment_date") <= moment))
+        .groupBy("rental_id")
+        .agg(F.sum("amount").alias("_paid"))
+    )
+    return (
+        lent.select("rental_id", "customer_id", (F.col("rental_rate") + fee).alias("_cost"))
+        .join(paid, "rental_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("loans"),
+            F.sum("_cost").cast("decimal(15,2)").alias("charged"),
+            F.coalesce(F.sum("_paid"), F.lit(0)).cast("decimal(15,2)").alias("paid"),
+        )
+        .withColumn("balance", (F.col("charged") - F.col("paid")).cast("decimal(16,2)"))
+    )
