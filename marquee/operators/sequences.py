@@ -12,9 +12,8 @@ per-store running values are computed in two levels instead:
 
 A segment holds one key's rows of one day, so no task ever receives a
 whole key. The reduced input (one row per key and instant) feeds several
-branches, so it is computed once and stored in the checkpoint folder. The same split gives exact percentiles: a histogram per key
-locates the bucket holding the wanted rank, and only that bucket's rows are
-sorted.
+branches, so it is computed once and stored in the checkpoint folder. Exact
+percentiles use the same running sum over the counts of distinct values.
 """
 
 from __future__ import annotations
@@ -31,21 +30,24 @@ def _day(c: str) -> Column:
 
 
 def segmented_running_sum(
-    df: DataFrame, keys: list[str], time_col: str, delta_col: str, out_col: str = "running"
+    df: DataFrame, keys: list[str], order_col: str, delta_col: str, out_col: str = "running", segment: Column | None = None
 ) -> DataFrame:
-    """Per key and distinct ``time_col``: the sum of ``delta_col`` over all rows at or before it.
+    """Per key and distinct ``order_col``: the sum of ``delta_col`` over all rows at or before it.
 
-    Rows sharing a time are combined first, so the result has one row per
-    (key, time) with ``out_col`` holding the total after that instant.
+    Rows sharing a place in the order are combined first, so the result has
+    one row per key and place, with ``delta_col`` holding its own sum and
+    ``out_col`` the total after it. ``segment`` is a column that never falls as
+    ``order_col`` rises; by default the calendar day.
     """
-    net = materialize(df.groupBy(*keys, time_col).agg(F.sum(delta_col).alias("_d")).withColumn("_seg", _day(time_col)))
-    seg_totals = net.groupBy(*keys, "_seg").agg(F.sum("_d").alias("_seg_d"))
+    segment = _day(order_col) if segment is None else segment
+    net = materialize(df.groupBy(*keys, order_col).agg(F.sum(delta_col).alias(delta_col)).withColumn("_seg", segment))
+    seg_totals = net.groupBy(*keys, "_seg").agg(F.sum(delta_col).alias("_seg_d"))
     before = Window.partitionBy(*keys).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
     carry = seg_totals.select(*keys, "_seg", F.coalesce(F.sum("_seg_d").over(before), F.lit(0)).alias("_carry"))
-    upto = Window.partitionBy(*keys, "_seg").orderBy(time_col).rowsBetween(Window.unboundedPreceding, 0)
+    upto = Window.partitionBy(*keys, "_seg").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     return (
         net.join(carry, [*keys, "_seg"])
-        .select(*keys, time_col, (F.col("_carry") + F.sum("_d").over(upto)).alias(out_col))
+        .select(*keys, order_col, delta_col, (F.col("_carry") + F.sum(delta_col).over(upto)).alias(out_col))
     )
 
 
@@ -93,14 +95,7 @@ def gap_sessions(df: DataFrame, key: str, time_col: str, gap_seconds: int, count
 
 
 def nearest_rank_percentiles(
-    df: DataFrame,
-    keys: list[str],
-    value_col: str,
-    percents: dict[str, int],
-    bucket_width: float = 1.0,
-    max_bucket_rows: int = 1_000_000,
-    refine: int = 1024,
-    max_levels: int = 6,
+    df: DataFrame, keys: list[str], value_col: str, percents: dict[str, int], bucket_width: float = 1.0
 ) -> DataFrame:
     """Exact nearest-rank percentiles of ``value_col`` per key.
 
@@ -108,61 +103,12 @@ def nearest_rank_percentiles(
     the smallest value v with at least p% of the key's values <= v, i.e. the
     value at rank ceil(p * n / 100). Also returns ``n``, the key's count.
 
-    Values are counted per (key, bucket) first; only the buckets holding a
-    wanted rank are kept, with the rank left to find inside them. While such
-    a bucket holds more than ``max_bucket_rows`` values it is cut into
-    ``refine`` finer buckets and counted again, so the final row-by-row
-    ranking never sees more than that many values of one key (unless they
-    are all equal, when any of them is the answer).
+    Equal values are counted together, and a running sum of these counts,
+    segmented by ranges of ``bucket_width``, gives how many values lie at or below each.
     """
-    rows = df.select(*keys, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
-    width = float(bucket_width)
-    rows = materialize(rows.withColumn("_b", F.floor(F.col("_v") / F.lit(width))))
-    hist = rows.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    per_key = Window.partitionBy(*keys)
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    cum = hist.select(
-        *keys,
-        "_b",
-        "_c",
-        F.sum("_c").over(per_key).alias("n"),
-        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_below"),
-    )
-    targets = None
-    for name, pct in percents.items():
-        rank = F.greatest(F.expr(f"({int(pct)} * n + 99) div 100"), F.lit(1))
-        one = cum.where((F.col("_below") < rank) & (rank <= F.col("_below") + F.col("_c"))).select(
-            *keys, "_b", "n", F.lit(name).alias("_name"), (rank - F.col("_below")).alias("_r"), "_c"
-        )
-        targets = one if targets is None else targets.unionByName(one)
-    targets = materialize(targets)
-    named = False
-    previous = None
-    for _ in range(max_levels + 1):
-        wanted = targets.select(*keys, "_name", "_b", "_r", "n")
-        region = rows.join(wanted, [*keys, "_name", "_b"] if named else [*keys, "_b"])
-        biggest = targets.agg(F.max("_c")).first()[0] or 0
-        if biggest <= max_bucket_rows or (previous is not None and biggest >= previous):
-            break
-        previous = biggest
-        width = width / refine
-        rows = materialize(
-            region.select(*keys, "_name", "_v", F.floor(F.col("_v") / F.lit(width)).alias("_b"))
-        )
-        named = True
-        fine = rows.groupBy(*keys, "_name", "_b").agg(F.count(F.lit(1)).alias("_c"))
-        below = Window.partitionBy(*keys, "_name").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-        fine = fine.withColumn("_below", F.coalesce(F.sum("_c").over(below), F.lit(0)))
-        prior = targets.select(*keys, "_name", F.col("_r").alias("_pr"), "n")
-        targets = materialize(
-            fine.join(prior, [*keys, "_name"])
-            .where((F.col("_below") < F.col("_pr")) & (F.col("_pr") <= F.col("_below") + F.col("_c")))
-            .select(*keys, "_name", "_b", "n", (F.col("_pr") - F.col("_below")).alias("_r"), "_c")
-        )
-    in_bucket = Window.partitionBy(*keys, "_name", "_b").orderBy("_v")
-    picked = (
-        region.withColumn("_rn", F.row_number().over(in_bucket))
-        .where(F.col("_rn") == F.col("_r"))
-        .select(*keys, "n", "_name", "_v")
-    )
-    return picked.groupBy(*keys, "n").pivot("_name", list(percents)).agg(F.first("_v"))
+    values = df.where(F.col(value_col).isNotNull()).withColumn("_one", F.lit(1))
+    segment = F.floor(F.col(value_col) / F.lit(float(bucket_width)))
+    upto = materialize(segmented_running_sum(values, keys, value_col, "_one", "_upto", segment))
+    totals = upto.groupBy(*keys).agg(F.max("_upto").alias("n"))
+    found = [F.min(F.when(F.col("_upto") * 100 >= F.col("n") * p, F.col(value_col))).alias(name) for name, p in percents.items()]
+    return upto.join(totals, keys).groupBy(*keys, "n").agg(*found)

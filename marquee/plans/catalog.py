@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from marquee.functions.keys import name_key, title_key
 from marquee.operators.pairs import member_pairs
-from marquee.operators.ranking import rank_within, top_k
+from marquee.operators.ranking import rank_by_value, top_k
 from marquee.plans.common import credits, genre_links, loans_with_copy, report
+from marquee.session import materialize
 from marquee.sources.tables import RentalTables
 
 
@@ -88,7 +89,7 @@ def film_length_rank_in_category(t: RentalTables) -> DataFrame:
     film = t.film.where(F.col("length").isNotNull()).select("film_id", "length")
     cat = t.category.select("category_id", F.col("name").alias("category"))
     linked = genre_links(t).join(film, "film_id").join(cat, "category_id", "left")
-    ranked = rank_within(linked, ["category_id"], [F.col("length").desc()], "length_rank")
+    ranked = rank_by_value(materialize(linked), "category_id", "length", "length_rank")
     return ranked.select("category_id", "category", "film_id", "length", "length_rank")
 
 

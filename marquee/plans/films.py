@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.calendar import month_of
 from marquee.functions.keys import title_key
-from marquee.operators.ranking import rank_within, top_k
+from marquee.operators.ranking import rank_by_value, top_k
 from marquee.plans.common import MONEY, credits, genre_links, loans, loans_with_copy, report
 from marquee.plans.stores import store_loan_payments
 from marquee.session import materialize
@@ -97,7 +97,7 @@ def film_rank_change_monthly(t: RentalTables) -> DataFrame:
         .groupBy(month_of("rental_date").alias("month"), "film_id")
         .agg(F.count(F.lit(1)).alias("loans"))
     )
-    ranked = rank_within(monthly, ["month"], [F.col("loans").desc()], "month_rank")
+    ranked = materialize(rank_by_value(materialize(monthly), "month", "loans", "month_rank"))
     prev = ranked.select(
         F.add_months("month", 1).alias("month"), "film_id", F.col("month_rank").alias("prev_rank")
     )

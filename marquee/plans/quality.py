@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.plans.common import loans, payments, report
+from marquee.session import materialize
 from marquee.sources.sinks import run_folder, write_table
 from marquee.sources.tables import RentalTables
 
@@ -33,6 +34,7 @@ def _reasons(df: DataFrame, rules: dict[str, F.Column]) -> DataFrame:
 
 def _split(df: DataFrame, key: str, data_cols: list[str], out: str) -> DataFrame:
     """Write clean rows and (row, reasons) quarantine rows; return (key, reason) failures."""
+    df = materialize(df)
     clean = df.where(F.size("reasons") == 0).select(*data_cols)
     bad = df.where(F.size("reasons") > 0).select(*data_cols, "reasons")
     write_table(clean, os.path.join(out, "clean"))

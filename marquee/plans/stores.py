@@ -257,7 +257,7 @@ def copies_on_loan_at(t: RentalTables, at="2024-06-30 12:00:00") -> DataFrame:
     )
 
 
-def loan_periods(lent: DataFrame) -> DataFrame:
+def loan_periods(lent: DataFrame, key: str = "store_id") -> DataFrame:
     """Start (+1) and end (-1) events of non-empty loan periods [rental_date, return_date).
 
     Both events come from one pass over the loans.
@@ -266,7 +266,7 @@ def loan_periods(lent: DataFrame) -> DataFrame:
     start = F.struct(F.col("rental_date").alias("at"), F.lit(1).alias("delta"))
     end = F.struct(F.col("return_date").alias("at"), F.lit(-1).alias("delta"))
     events = F.filter(F.array(start, end), lambda e: e["at"].isNotNull())
-    return nonempty.select("store_id", F.inline(events))
+    return nonempty.select(key, F.inline(events))
 
 
 @report
@@ -279,13 +279,10 @@ def peak_concurrent_loans(t: RentalTables) -> DataFrame:
     """
     events = loan_periods(loans_with_copy(t, ["rental_date", "return_date"]))
     running = segmented_running_sum(events, ["store_id"], "at", "delta", "out")
-    peak = running.groupBy("store_id").agg(F.max("out").alias("peak_loans"))
-    return (
-        running.join(peak, "store_id")
-        .where(F.col("out") == F.col("peak_loans"))
-        .groupBy("store_id", "peak_loans")
-        .agg(F.min("at").alias("peak_at"))
-        .select("store_id", F.col("peak_loans").cast("bigint").alias("peak_loans"), "peak_at")
+    # The least of (-out, at) is the greatest count at its earliest instant.
+    peak = running.groupBy("store_id").agg(F.min(F.struct((-F.col("out")).alias("out"), "at")).alias("peak"))
+    return peak.select(
+        "store_id", (-F.col("peak.out")).cast("bigint").alias("peak_loans"), F.col("peak.at").alias("peak_at")
     )
 
 
@@ -297,16 +294,10 @@ def returned_loans(lent: DataFrame) -> DataFrame:
 
 
 @report
-def rental_duration_percentiles(t: RentalTables, max_bucket_rows: int = 1_000_000) -> DataFrame:
-    """Exact nearest-rank median and 90th percentile of hours out, per store.
-
-    ``max_bucket_rows`` bounds how many values of one store are ever ranked
-    row by row (see ``nearest_rank_percentiles``).
-    """
+def rental_duration_percentiles(t: RentalTables) -> DataFrame:
+    """Exact nearest-rank median and 90th percentile of hours out, per store."""
     back = returned_loans(loans_with_copy(t, ["rental_date", "return_date"]))
-    pct = nearest_rank_percentiles(
-        back, ["store_id"], "hours_out", {"p50_hours": 50, "p90_hours": 90}, max_bucket_rows=max_bucket_rows
-    )
+    pct = nearest_rank_percentiles(back, ["store_id"], "hours_out", {"p50_hours": 50, "p90_hours": 90})
     return pct.select("store_id", F.col("n").cast("bigint").alias("returned"), "p50_hours", "p90_hours")
 
 

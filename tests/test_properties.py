@@ -64,12 +64,11 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, report):
     assert utc == shifted
 
 
-@pytest.mark.parametrize("limit", [1_000_000, 50, 3])
-def test_exact_percentiles_refine_large_buckets(spark, sf001, limit):
-    import oracle
-    from marquee.plans.sql import reference_sql
-
-    df = stores.rental_duration_percentiles(spark, sf001, max_bucket_rows=limit)
-    cols, got = oracle.rows_of_spark(df)
-    want = oracle.rows_of_sql(oracle.duck(sf001), reference_sql("rental_duration_percentiles"), cols)
-    assert oracle.diff(got, want) is None
+@pytest.mark.parametrize("width", [1000.0, 1.0, 0.01])
+def test_exact_percentiles_do_not_depend_on_segments(spark, width):
+    from marquee.operators.sequences import nearest_rank_percentiles
+
+    df = spark.range(1, 201).selectExpr("id % 2 as k", "cast(id div 4 as double) as v")
+    found = nearest_rank_percentiles(df, ["k"], "v", {"low": 1, "mid": 50, "top": 100}, width)
+    values = {k: sorted(float(i // 4) for i in range(1, 201) if i % 2 == k) for k in (0, 1)}
+    assert _rows(found) == sorted((k, 100, v[0], v[49], v[99]) for k, v in values.items())
