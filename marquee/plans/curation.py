@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.calendar import micros_between, wall_clock
+from marquee.functions.keys import email_key
 from marquee.operators.upsert import read_upserted, upsert_latest
 from marquee.operators.versions import latest_per_key
-from marquee.plans.common import MONEY, loan_payments, loans, report
+from marquee.plans.common import MONEY, loan_payments, loans, payments, report
+from marquee.session import materialize
 from marquee.sources.schemas import SCHEMAS, TABLE_NAMES
 from marquee.sources.sinks import run_folder, write_table
 from marquee.sources.tables import RentalTables
@@ -54,6 +56,55 @@ def load_rental_model(t: RentalTables, out_dir: str | None = None) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 
+@report
+def merge_patrons(t: RentalTables, out_dir: str | None = None) -> DataFrame:
+    """Fold patron records that share a mailbox into one person, who keeps the smallest customer_id.
+
+    Writes ``patron`` (one row per person, with the details of the newest
+    record), ``patron_ids`` (every old id with the kept one), and ``rental``
+    and ``payment`` (current loans and distinct payments under the kept id).
+    Returns per person the number of records and loans, and the money paid.
+    """
+    out = run_folder(t.spark, "merge_patrons", out_dir)
+    mailbox = F.when(email_key("email") != "", email_key("email"))
+    person = F.struct(mailbox.alias("mailbox"), F.when(mailbox.isNull(), F.col("customer_id")).alias("alone"))
+    records = t.patron.withColumn("_person", person)
+    details = [c for c in t.patron.columns if c not in ("customer_id", "create_date")]
+    people = materialize(
+        records.groupBy("_person").agg(
+            F.min("customer_id").alias("_kept"),
+            F.count(F.lit(1)).alias("records"),
+            F.min("create_date").alias("first_registered"),
+            F.max(F.struct("create_date", "customer_id", *details)).alias("_newest"),
+        )
+    )
+    patron = people.select(F.col("_kept").alias("customer_id"), "_newest.create_date", *[f"_newest.{c}" for c in details])
+    write_table(patron.select(*t.patron.columns), os.path.join(out, "patron"))
+    ids = records.select("customer_id", "_person").join(people.select("_person", "_kept"), "_person")
+    ids = write_table(ids.select("customer_id", F.col("_kept").alias("kept_customer_id")), os.path.join(out, "patron_ids"))
+
+    moved = ids.where("customer_id != kept_customer_id")
+
+    def carried(df: DataFrame, name: str) -> DataFrame:
+        owner = F.coalesce("kept_customer_id", "customer_id").alias("customer_id")
+        columns = [owner if c == "customer_id" else F.col(c) for c in df.columns]
+        return write_table(df.join(moved, "customer_id", "left").select(*columns), os.path.join(out, name))
+
+    lent = carried(loans(t), "rental").groupBy("customer_id").agg(F.count(F.lit(1)).alias("loans"))
+    paid = carried(payments(t), "payment").groupBy("customer_id").agg(F.sum("amount").cast(MONEY).alias("paid"))
+    return (
+        people.select(
+            F.col("_kept").alias("customer_id"),
+            "records",
+            *[f"_newest.{c}" for c in ("first_name", "last_name", "store_id", "active")],
+            "first_registered",
+        )
+        .join(lent, "customer_id", "left")
+        .join(paid, "customer_id", "left")
+        .withColumns({"loans": F.coalesce("loans", F.lit(0)), "paid": F.coalesce("paid", F.lit(0)).cast(MONEY)})
+    )
+
+
 @report
 def payment_dedup(t: RentalTables, out_dir: str | None = None) -> DataFrame:
     """Write each payment once (repeated rows removed; fees, refunds and null amounts kept)."""

@@ -1,4 +1,4 @@
-"""Data-quality jobs: rule checks with quarantine, and a referential audit.
+"""Data-quality jobs: rule checks with quarantine, a referential audit, and a profile of every column.
 
 Rule checks attach every failed rule to the failing row as a reason code;
 passing rows go to a clean table and failing ones, with their reasons, to a
@@ -10,13 +10,16 @@ are added.
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from marquee.plans.common import loans, payments, report
 from marquee.session import materialize
+from marquee.sources.schemas import TABLE_NAMES
 from marquee.sources.sinks import run_folder, write_table
 from marquee.sources.tables import RentalTables
 
@@ -136,3 +139,27 @@ def referential_integrity_audit(t: RentalTables) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+@report
+def table_profile(t: RentalTables) -> DataFrame:
+    """Per column of each raw table: rows, nulls, blank texts and distinct non-null values, all counted exactly."""
+    parts = []
+    for name in TABLE_NAMES:
+        df = t.table(name)
+        counts, columns = [F.count(F.lit(1)).alias("rows")], []
+        for i, field in enumerate(df.schema.fields):
+            c = F.col(field.name)
+            blank = F.count_if(c.rlike(r"^\s*$")) if field.dataType == StringType() else F.lit(0)
+            counts += [F.count_if(c.isNull()).alias(f"nulls_{i}"), blank.alias(f"blanks_{i}"), F.count_distinct(c).alias(f"distinct_{i}")]
+            columns.append(
+                F.struct(
+                    F.lit(field.name.lower()).alias("column_name"),
+                    F.col("rows"),
+                    F.col(f"nulls_{i}").alias("nulls"),
+                    F.col(f"blanks_{i}").cast("bigint").alias("blanks"),
+                    F.col(f"distinct_{i}").alias("distinct_values"),
+                )
+            )
+        parts.append(df.agg(*counts).select(F.lit(name).alias("table_name"), F.inline(F.array(*columns))))
+    return functools.reduce(DataFrame.unionByName, parts)

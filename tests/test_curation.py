@@ -103,3 +103,13 @@ def test_upsert_of_an_empty_first_batch_and_a_stop_before_the_switch(spark, scra
         assert got == {**{i: 1 for i in range(100)}, 7: 2, 500: 1}
     after = upsert.stored_buckets(spark, scratch)
     assert sum(after.get(k) == v for k, v in before.items()) == 3  # only the touched part was rewritten
+
+
+def test_merged_patrons_keep_every_loan_and_payment(spark, sf001, scratch):
+    people = curation.merge_patrons(spark, sf001, out_dir=scratch)
+    read = spark.read.parquet
+    assert read(f"{scratch}/patron").count() == people.count() == read(f"{scratch}/patron_ids").select("kept_customer_id").distinct().count()
+    for name, key in (("rental", "rental_id"), ("payment", "payment_id")):
+        assert read(f"{scratch}/{name}").count() == read(f"{sf001}/{name}.parquet").select(key).distinct().count()
+        gone = read(f"{scratch}/patron_ids").where("customer_id != kept_customer_id")
+        assert read(f"{scratch}/{name}").join(gone, "customer_id").count() == 0
