@@ -24,6 +24,8 @@ from marquee.session import materialize
 #: Exponents tried together; each search step narrows the range by this factor.
 SECTIONS = 32
 PRECISION = 1e-6
+#: Parts into which every source's rows are dealt when they meet the source's weight, so that a large source fills many tasks.
+PARTS = 256
 
 
 def _mixes(sizes: DataFrame, total: float, exponents: list[float], budget: float | None) -> list:
@@ -108,9 +110,11 @@ def mix_sources(
         weight.alias("weight"),
         F.when(F.col("tokens") > 0, F.round(weight / share * wanted, 9)).otherwise(1.0).alias("_passes"),
         F.ceil(F.col("tokens") / block_tokens).alias("_blocks"),
+        F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("_part"),
     )
     deal = F.xxhash64(F.lit(seed), "doc_id")
-    placed = rows.join(plan, "_source").withColumns(
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(F.lit(seed + 3), "doc_id"), F.lit(PARTS)).cast("int"))
+    placed = dealt.join(plan, ["_source", "_part"]).withColumns(
         {"_deal": F.xxhash64(F.lit(seed + 1), "doc_id"), "_block": F.pmod(deal, F.greatest("_blocks", F.lit(1)))}
     )
     block = Window.partitionBy("_source", "_block")
