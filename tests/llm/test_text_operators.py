@@ -73,6 +73,15 @@ def test_repeated_passages_are_found_and_verified(spark, empty):
     assert repeated_passages(empty).count() == 0
 
 
+def test_passages_with_an_omission_between_them_are_found(spark):
+    rows = []
+    for i in range(0, 60, 2):  # made-up copies that leave out 55 words between two blocks
+        text = words(4000 + i, 455).split()
+        rows += [(i, " ".join(text)), (i + 1, " ".join(text[:200] + text[255:]))]
+    found = {(r.doc_id, r.source_first_word, r.n_words) for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(i + 1, at, 200) for i in range(0, 60, 2) for at in (0, 255)}
+
+
 def test_token_counts_equal_the_tokenizers(spark, empty):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
