@@ -73,6 +73,16 @@ def test_repeated_passages_are_found_and_verified(spark, empty):
     assert repeated_passages(empty).count() == 0
 
 
+def test_passages_are_found_behind_documents_with_a_piece_of_them(spark):
+    rows = []
+    for i in range(0, 120, 4):  # made-up quotes: two documents have 45 words from either end, two have all 60
+        quote = words(1000 + i, 60).split()
+        parts = [quote[:45], quote[15:], quote, quote]
+        rows += [(i + j, f"{words(2000 + i + j, 70)} {' '.join(part)} {words(3000 + i + j, 70)}") for j, part in enumerate(parts)]
+    found = {(r.doc_id, r.source_doc_id, r.n_words) for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(i + 3, i + 2, 60) for i in range(0, 120, 4)}
+
+
 def test_passages_with_an_omission_between_them_are_found(spark):
     rows = []
     for i in range(0, 60, 2):  # made-up copies that leave out 55 words between two blocks
