@@ -2,9 +2,9 @@
 
 Texts become templates: numbers, units behind numbers and capitalised names
 inside a sentence turn into typed placeholders, everything else into
-lower-case words. A benchmark item gives a window of template words from each
-of its words on, a document only one from every few words; a shared run of
-``window + stride - 1`` words still always has a common window. The windows
+lower-case words. Items and documents give a window of template words from each
+of their words on, so every shared run of that many words is met; an item
+shorter than a window is a window of its own length. The windows
 meet in a hash join. Each hit lines a document up with an item, and the item
 counts as leaked when enough of its template words agree there and its slots
 are filled consistently: the same value in the item stands for the same value in the document.
@@ -41,14 +41,17 @@ def template_words(text: Column, values: bool = False) -> Column:
     return F.filter(F.split(text, rf"[^\p{{L}}\p{{M}}0-9_{NUMBER}{NAME}{UNIT}]+"), lambda word: word != "")
 
 
-def _windows(rows: DataFrame, key: str, window: int, stride: int, at: str) -> DataFrame:
-    """(key, at, window) for the window that starts at every ``stride``-th word."""
-    last = F.floor((F.size("words") - window) / stride).cast("int")
-    found = F.transform(
-        F.sequence(F.lit(0), last),
-        lambda i: F.struct((i * stride).alias(at), F.xxhash64(F.slice("words", i * stride + 1, window)).alias("window")),
-    )
-    return rows.where(F.size("words") >= window).select(key, F.inline(found))
+def _windows(rows: DataFrame, key: str, lengths: list[int], at: str) -> DataFrame:
+    """(key, at, window) for the windows of each of the ``lengths`` that start at every word."""
+
+    def starting(length: int) -> Column:
+        found = F.transform(
+            F.sequence(F.lit(0), F.size("words") - length),
+            lambda i: F.struct(i.alias(at), F.xxhash64(F.slice("words", i + 1, length)).alias("window")),
+        )
+        return F.when(F.size("words") >= length, found).otherwise(F.array())
+
+    return rows.select(key, F.inline(F.concat(*[starting(n) for n in lengths])))
 
 
 def _template(word: Column) -> Column:
@@ -58,7 +61,7 @@ def _template(word: Column) -> Column:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, window: int = 6, stride: int = 4, coverage: float = 0.6
+    docs: DataFrame, benchmark: DataFrame, window: int = 6, coverage: float = 0.6
 ) -> DataFrame:
     """(doc_id, item_id, coverage, n_slots) for each benchmark item that a document holds.
 
@@ -66,17 +69,23 @@ def find_leaks(
     has at their places; words may be missing or added in between.
     ``n_slots`` counts the item's distinct numbers, names and units among them.
 
-    Documents and items with null ids, null or empty texts or fewer words
-    than a window have no leaks. Rows that repeat an id are looked at one by
+    A document is compared with an item when they share ``window`` template
+    words in a row, or the whole item if that is shorter.
+
+    Documents and items with null ids or without words have no leaks. Rows that repeat an id are looked at one by
     one and reported once; other columns are ignored.
     """
     docs = docs.where("doc_id is not null").select("doc_id", F.col("text").alias("doc_text"))
     items = benchmark.where("item_id is not null").select("item_id", F.col("text").alias("item_text")).distinct()
-    probes = materialize(_windows(items.select("item_id", template_words(F.col("item_text")).alias("words")), "item_id", window, 1, "item_at"))
+    templates = materialize(items.select("item_id", template_words(F.col("item_text")).alias("words")).where(F.size("words") > 0))
+    short = [r[0] for r in templates.where(F.size("words") < window).select(F.size("words")).distinct().collect()]
+    probes = _windows(templates.where(F.size("words") >= window), "item_id", [window], "item_at")
+    whole = templates.where(F.size("words") < window).select("item_id", F.lit(0).alias("item_at"), F.xxhash64("words").alias("window"))
+    probes = materialize(probes.unionByName(whole))
     if probes.count() <= MAX_SENT:
         probes = F.broadcast(probes)
     hits = (
-        _windows(docs.select("doc_id", template_words(F.col("doc_text")).alias("words")), "doc_id", window, stride, "doc_at")
+        _windows(docs.select("doc_id", template_words(F.col("doc_text")).alias("words")), "doc_id", [window, *sorted(short)], "doc_at")
         .join(probes, "window")
         .select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
         .distinct()

@@ -136,6 +136,16 @@ def test_benchmark_items_with_other_values_are_leaks_if_consistent(spark, empty)
     assert find_leaks(empty, items).count() == 0 and find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_and_changed_items_are_leaks_wherever_they_stand(spark):
+    item = words(7, 15).split()
+    changed = " ".join([*item[:7], "other", *item[8:]])
+    texts = [changed, *(words(10 + n, n) for n in (3, 6, 7, 8))]  # made-up questions, the first with another word in its middle
+    rows = [(10 * i + shift, f"{words(50 + shift, 20 + shift)} {text} {words(60, 9)}") for i, text in enumerate(texts) for shift in range(4)]
+    items = spark.createDataFrame(list(enumerate([" ".join(item), *texts[1:]])), "item_id int, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()}
+    assert found == {(10 * i + shift, i) for i in range(5) for shift in range(4)}
+
+
 def test_mix_reads_everything_and_keeps_its_limits(spark, empty):
     rows = [(i, "a b c d", "big" if i % 10 else None) for i in range(2000)] + [(5000, None, "silent")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
