@@ -8,6 +8,9 @@ fingerprint occurs at two places are looked at further. Each of them is
 joined with the first place of its whole content, and every later copy is
 deleted. Windows reach from each line in both directions and overlap, so
 together they cover a repeated run from its first line to its last.
+
+Boilerplate is often a short line between others that differ. So a line with
+fewer words is a window of its own too, if many documents have it.
 """
 
 from __future__ import annotations
@@ -20,14 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from marquee.llm.words import hash_spans, hash_words, slices, text_bytes
+from marquee.llm.words import hash_spans, hash_words, mix, slices, text_bytes
 from marquee.session import materialize
 
 _BLANK = np.uint64(2**64 - 1)
 
 
-def _line_windows(texts: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
-    """The text, first and last line, content hash and fingerprint of every window."""
+def _line_windows(texts: pa.Array, min_words: int, short_words: int) -> tuple[np.ndarray, ...]:
+    """The text, first and last line, content hash and fingerprint of every window, and whether it is a short line."""
     words = hash_words(texts)
     data, offsets = text_bytes(texts)
     breaks = np.flatnonzero(data == 0x0A)
@@ -47,15 +50,18 @@ def _line_windows(texts: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
     for first, last in ((at[fits], down[fits]), (up[back], at[back])):
         keys = hash_spans(np.arange(len(lines)), lines | np.uint64(1), first, last + 1)
         prints = np.minimum.reduceat(marks, np.ravel([first, last + 1], order="F"))[::2] if len(first) else keys
-        found.append((text[first], first - firsts[text[first]], last - firsts[text[first]], keys, prints))
+        found.append((text[first], first - firsts[text[first]], last - firsts[text[first]], keys, prints, np.zeros(len(first), dtype=bool)))
+    short = at[(high - low >= short_words) & (high - low < min_words)]
+    keys, place = mix(lines[short]), short - firsts[text[short]]
+    found.append((text[short], place, place, keys, keys, np.ones(len(short), dtype=bool)))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _windows(min_words: int):
+def _windows(min_words: int, short_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                text, first, last, keys, prints = _line_windows(part.column("text"), min_words)
+                text, first, last, keys, prints, short = _line_windows(part.column("text"), min_words, short_words)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id").take(pa.array(text)),
@@ -63,8 +69,9 @@ def _windows(min_words: int):
                         pa.array(last.astype(np.int64)),
                         pa.array(keys.view(np.int64)),
                         pa.array(prints.view(np.int64)),
+                        pa.array(short),
                     ],
-                    names=["doc_id", "first", "last", "content", "fingerprint"],
+                    names=["doc_id", "first", "last", "content", "fingerprint", "short"],
                 )
 
     return run
@@ -94,12 +101,13 @@ def _n_lines(text: Column) -> Column:
     return F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1, F.lit(0))
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_words: int = 8, short_words: int = 4, common: int = 10) -> DataFrame:
     """``docs`` without lines that an earlier place already has, with the column ``n_removed``.
 
     A line goes if it lies in a run of whole lines with at least
     ``min_words`` words that stands in the same order at an earlier place: in
-    a document with a smaller doc_id, or further up in the same one. So the
+    a document with a smaller doc_id, or further up in the same one. A line with ``short_words`` words or more also
+    goes on its own if at least ``common`` documents have it. So the
     first copy of everything stays. Lines are compared by their words, with
     A-Z read as a-z and white space ignored. Blank lines go with the line above them.
 
@@ -109,13 +117,16 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     """
     windows = materialize(
         docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-        .mapInArrow(_windows(min_words), "doc_id bigint, first bigint, last bigint, content bigint, fingerprint bigint")
+        .mapInArrow(_windows(min_words, short_words), "doc_id bigint, first bigint, last bigint, content bigint, fingerprint bigint, short boolean")
     )
     place = F.struct("doc_id", "first")
     shared = materialize(
         windows.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b").select("fingerprint")
     )
-    likely = materialize(windows.join(shared, "fingerprint", "left_semi").select("doc_id", "first", "last", "content"))
+    likely = materialize(windows.join(shared, "fingerprint", "left_semi").select("doc_id", "first", "last", "content", "short"))
+    holders = likely.where("short").select("content", "doc_id").distinct().groupBy("content").agg(F.count(F.lit(1)).alias("n"))
+    frequent = likely.where("short").join(holders.where(F.col("n") >= common), "content", "left_semi")
+    likely = materialize(likely.where("not short").unionByName(frequent.select(likely.columns)))
     origins = materialize(
         likely.groupBy("content").agg(F.min(place).alias("origin"), F.max(place).alias("b")).where("origin < b").drop("b")
     )

@@ -60,6 +60,14 @@ def test_repeated_lines_equal_a_search_of_all_runs(spark, empty):
     assert remove_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_go_where_many_documents_have_them(spark):
+    lines = {"Share this with friends": 12, "Only a few have this": 9, "Read more": 12}  # made-up boilerplate
+    rows = [(i, "\n".join(x for line, n in lines.items() for x in (words(100 * i + n + len(line), 9), line) if i < n or x != line)) for i in range(12)]
+    left = {r.doc_id: r.text.split("\n") for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {line: sum(line in text for text in left.values()) for line in lines} == {"Share this with friends": 1, "Only a few have this": 9, "Read more": 12}
+    assert lines.keys() <= set(left[0])
+
+
 def test_repeated_passages_are_found_and_verified(spark, empty):
     passage = words(1, 60).split()
     changed = [*passage[:30], "other", *passage[31:]]
