@@ -2,17 +2,17 @@
 
 Every window of ``size`` bytes has an anchor: the place in it where a
 shorter string has the least hash. Equal windows have equal anchors, so only
-windows whose anchor string occurs twice are looked at. Neighbouring windows with the
-same anchor form one suffix, as long as the last of them reaches.
+anchors whose string occurs twice matter. Neighbouring windows with the same anchor
+travel together, as the suffix from the anchor on and the bytes before it.
 
 Each task sorts its suffixes into runs and cuts these at common splitters. A
 run travels front-coded: of each suffix only what the one before it does not share. The task of a range
 merges its runs in a loser tree that keeps, for each waiting suffix, how much
-it shares with the last one that left, and never compares these bytes again. A
-suffix's longest match is then that with a neighbour in order.
+it shares with the last one that left, and never compares these bytes again. Suffixes
+with the same anchor string come out side by side, and their windows are compared right there.
 
-Where a repeat begins behind the start of a suffix, its first windows can have no neighbour in order.
-Such windows are compared with all others by a 128-bit hash.
+A splitter may divide such a group, and a group may be too large to hold.
+Windows of these groups are compared over all tasks by 128-bit hashes.
 """
 
 from __future__ import annotations
@@ -33,8 +33,7 @@ from marquee.session import materialize
 _STEP = 1 << 20
 _PLACE = np.uint64(2 * _STEP - 1)
 _RUN_BYTES = 48 << 20
-#: One anchor in so many also shows its suffix, for choosing the splitters.
-_SHOWN = 512
+_HELD_BYTES = 2 << 20
 _PER_RANGE = 20
 
 _RANDOM = np.random.Generator(np.random.PCG64(77_001))
@@ -72,7 +71,7 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _suffix_ranges(texts: pa.Array, size: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """For each run of windows with one anchor: the text, first and last window, and the anchor string's hash."""
+    """For each run of windows with one anchor: the text, first and last window, the anchor's place and its string's hash."""
     data, offsets = text_bytes(texts)
     edges = np.zeros(len(data) + 1, dtype=np.int64)
     long = np.flatnonzero(np.diff(offsets) >= size)
@@ -90,28 +89,29 @@ def _suffix_ranges(texts: pa.Array, size: int, anchor: int) -> tuple[np.ndarray,
         bounds = np.flatnonzero(change)
         first, last = bounds[:-1], bounds[1:] - 1
         first, last = first[valid[first]], last[valid[first]]
-        found.append((first + at, last + at, hashes[places[first].astype(np.int64)]))
+        place = places[first].astype(np.int64)
+        found.append((first + at, last + at, place + at, hashes[place]))
     if not found:
-        return (np.empty(0, dtype=np.int64),) * 3 + (np.empty(0, dtype=np.uint64),)
-    first, last, keys = (np.concatenate(x) for x in zip(*found, strict=True))
+        return (np.empty(0, dtype=np.int64),) * 4 + (np.empty(0, dtype=np.uint64),)
+    first, last, place, keys = (np.concatenate(x) for x in zip(*found, strict=True))
     text = np.searchsorted(offsets, first, side="right") - 1
-    return text, first - offsets[text], last - offsets[text], keys
+    return text, first - offsets[text], last - offsets[text], place - offsets[text], keys
 
 
-def _ranges(size: int, anchor: int) -> Callable:
+def _ranges(size: int, anchor: int, shown_of: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, first, last, keys = _suffix_ranges(batch.column("text"), size, anchor)
+            text, first, last, place, keys = _suffix_ranges(batch.column("text"), size, anchor)
             data, offsets = text_bytes(batch.column("text"))
             shown: list[bytes | None] = [None] * len(keys)
-            for i in np.flatnonzero(keys % np.uint64(_SHOWN) == 0):
+            for i in np.flatnonzero(keys % np.uint64(shown_of) == 0):
                 begin = offsets[text[i]]
-                shown[i] = data[begin + first[i] : begin + last[i] + size].tobytes()
+                shown[i] = data[begin + place[i] : begin + last[i] + size].tobytes()
             rows = pa.array(text)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_id").take(rows), batch.column("_print").take(rows), pa.array(first), pa.array(last),
+                [batch.column("_id").take(rows), batch.column("_print").take(rows), *(pa.array(x.astype(np.int32)) for x in (first, last, place)),
                  pa.array(keys.view(np.int64)), pa.array(shown, pa.binary())],
-                names=["_id", "_print", "first", "last", "anchor", "shown"],
+                names=["_id", "_print", "first", "last", "place", "anchor", "shown"],
             )
 
     return run
@@ -124,14 +124,10 @@ def _shared(a: bytes, b: bytes, known: int = 0) -> int:
     return end - (differ.bit_length() + 7) // 8
 
 
-_RUN = "range int, shared array<int>, rest array<binary>, _id array<bigint>, _print array<bigint>, first array<bigint>"
+_RUN = "range int, shared array<int>, rest array<binary>, before array<binary>, _id array<bigint>, _print array<bigint>, first array<bigint>"
 _FOUND = "_id bigint, _print bigint, begin bigint, end bigint, high bigint, low bigint"
 
 
-#: Owner of a suffix that another range merges too.
-_GUEST = (None, None, -1)
-
-
 def _batch(schema: str, columns: list) -> pa.RecordBatch:
     kinds = {"int": pa.int32(), "bigint": pa.int64(), "array<int>": pa.list_(pa.int32()), "array<bigint>": pa.list_(pa.int64()),
              "array<binary>": pa.list_(pa.binary())}
@@ -139,37 +135,32 @@ def _batch(schema: str, columns: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[kind]) for c, (_, kind) in zip(columns, fields, strict=True)], names=[n for n, _ in fields])
 
 
-def _sorted_run(suffixes: list[tuple], splitters: list[bytes], size: int) -> Iterator[pa.RecordBatch]:
-    """Sort suffixes (bytes, _id, _print, first), settle those equal to another here, and cut the rest into front-coded pieces.
+def _sorted_run(suffixes: list[tuple], splitters: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Sort suffixes (suffix, bytes before it, _id, _print, first) and cut them into front-coded pieces.
 
-    Settled suffixes travel once, without an owner. A piece also holds the
-    neighbours beyond its ends if they share ``size`` bytes with the splitter; these have ``_GUEST`` for an owner.
+    Of those that are equal here only one travels, without an owner: all their windows are settled.
     """
     suffixes.sort()
-    texts, owners, equal = [], [], []
+    run, equal = [], []
     for suffix in suffixes:
-        if texts and texts[-1] == suffix[0]:
-            if owners[-1][0] is not None:
-                equal.append((*owners[-1], len(suffix[0])))
-                owners[-1] = (None, None, None)
-            equal.append((*suffix[1:], len(suffix[0])))
+        if run and run[-1][:2] == suffix[:2]:
+            length = len(suffix[0]) + len(suffix[1])
+            if run[-1][2] is not None:
+                equal.append((*run[-1][2:], length))
+                run[-1] = (*suffix[:2], None, None, None)
+            equal.append((*suffix[2:], length))
         else:
-            texts.append(suffix[0])
-            owners.append(suffix[1:])
+            run.append(suffix)
     if equal:
         ids, prints, firsts, lengths = zip(*equal, strict=True)
-        yield _batch(_RUN, [[-1], [lengths], [[]], [ids], [prints], [firsts]])
-    cuts = [0, *(bisect_left(texts, splitter) for splitter in splitters), len(texts)]
+        yield _batch(_RUN, [[-1], [lengths], [[]], [[]], [ids], [prints], [firsts]])
+    cuts = [0, *(bisect_left(run, splitter, key=lambda suffix: suffix[0]) for splitter in splitters), len(run)]
     pieces = []
-    for i in range(len(cuts) - 1):
-        low, high = cuts[i], cuts[i + 1]
-        before = i > 0 and low > 0 and _shared(texts[low - 1], splitters[i - 1]) >= size
-        after = i < len(splitters) and high < len(texts) and _shared(texts[high], splitters[i]) >= size
-        here = texts[low - before : high + after]
-        if here:
-            own = [_GUEST] * before + owners[low:high] + [_GUEST] * after
-            known = [0, *map(_shared, here, here[1:])]
-            pieces.append((i, known, [text[k:] for text, k in zip(here, known, strict=True)], *map(list, zip(*own, strict=True))))
+    for i, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        if low < high:
+            texts, *rest = zip(*run[low:high], strict=True)
+            known = [0, *map(_shared, texts, texts[1:])]
+            pieces.append((i, known, [text[k:] for text, k in zip(texts, known, strict=True)], *rest))
     for at in range(0, len(pieces), 64):
         yield _batch(_RUN, list(zip(*pieces[at : at + 64], strict=True)))
 
@@ -182,13 +173,13 @@ def _runs(splitters: list[bytes], size: int) -> Callable:
             columns = (batch.column(name).to_pylist() for name in ("_id", "_print", "parts"))
             for begin, doc, text_print, parts in zip(offsets[:-1].tolist(), *columns, strict=True):
                 for part in parts:
-                    suffix = data[begin + part["first"] : begin + part["last"] + size].tobytes()
-                    suffixes.append((suffix, doc, text_print, part["first"]))
-                    held += len(suffix)
+                    first, place, end = begin + part["first"], begin + part["place"], begin + part["last"] + size
+                    suffixes.append((data[place:end].tobytes(), data[first:place].tobytes(), doc, text_print, part["first"]))
+                    held += end - first
                 if held > _RUN_BYTES:
-                    yield from _sorted_run(suffixes, splitters, size)
+                    yield from _sorted_run(suffixes, splitters)
                     suffixes, held = [], 0
-        yield from _sorted_run(suffixes, splitters, size)
+        yield from _sorted_run(suffixes, splitters)
 
     return run
 
@@ -249,32 +240,61 @@ def _window_hashes(data: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndar
     return out[0].view(np.int64), out[1].view(np.int64)
 
 
-def _merge(size: int) -> Callable:
-    """Find each suffix's longest match, and hash the windows that it does not settle and those they may equal."""
+def _compare(texts: list[bytes], owners: list[tuple], divided: list[bool], size: int) -> pa.RecordBatch:
+    """Find the windows that these texts have twice; those of divided groups also go out by hash, if open or as a possible match."""
+    lengths = np.array([len(text) for text in texts])
+    counts = lengths - size + 1
+    text = np.repeat(np.arange(len(texts)), counts)
+    window = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+    high, low = _window_hashes(np.frombuffer(b"".join(texts), dtype=np.uint8), (np.cumsum(lengths) - lengths)[text] + window, size)
+    order = np.lexsort((low, high))
+    same = (high[order[1:]] == high[order[:-1]]) & (low[order[1:]] == low[order[:-1]])
+    twice, leader = np.zeros(len(text), dtype=bool), np.ones(len(text), dtype=bool)
+    twice[order[1:]] |= same
+    twice[order[:-1]] |= same
+    leader[order[1:]] = ~same
+
+    ids, prints, firsts = (np.array([x or 0 for x in column], dtype=np.int64) for column in zip(*owners, strict=True))
+    owned = np.array([owner[0] is not None for owner in owners])[text]
+    cut = owned & twice
+    starts = np.flatnonzero(cut & ~np.where(window > 0, np.roll(cut, 1), False))
+    ends = np.flatnonzero(cut & ~np.where(window < counts[text] - 1, np.roll(cut, -1), False))
+    out = np.flatnonzero(np.array(divided)[text] & leader)
+    begin = firsts[text] + window
+    shown = np.concatenate([starts, out])
+    is_cut = np.arange(len(shown)) < len(starts)
+    settled = ~is_cut & (twice | ~owned)[shown]
+    columns = [pa.array(x[text[shown]], mask=settled) for x in (ids, prints)] + [pa.array(begin[shown], mask=settled)]
+    columns.append(pa.array(np.concatenate([begin[ends], begin[out]]) + size, mask=settled))
+    return _batch(_FOUND, columns + [pa.array(x[shown], mask=is_cut) for x in (high, low)])
+
+
+def _merge(splitters: list[bytes], size: int, anchor: int) -> Callable:
+    """Merge the runs of a range and compare the windows of suffixes with the same anchor string."""
 
     def run(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        order = list(merged([(row["shared"], row["rest"]) for row in rows]))
-        owners = [(rows[r]["_id"][i], rows[r]["_print"][i], rows[r]["first"][i]) for r, i, _, _ in order]
-        lengths = np.array([len(text) for _, _, text, _ in order])
-        before = np.array([shared for *_, shared in order] + [0])
-        owned = np.array([owner[0] is not None for owner in owners])
-        longest = np.where(owned, np.maximum(before[:-1], before[1:]), lengths)
-        settled = np.maximum(longest - size + 1, 0)
-        new = np.maximum(before[:-1] - size + 1, 0)
-        ids, prints, firsts = (np.array([x or 0 for x in column], dtype=np.int64) for column in zip(*owners, strict=True))
-        cut = np.flatnonzero(owned & (settled > 0))
-        found = [_batch(_FOUND, [ids[cut], prints[cut], firsts[cut], firsts[cut] + longest[cut], *[pa.nulls(len(cut), pa.int64())] * 2])]
-
-        guest = np.array([owner == _GUEST for owner in owners])
-        counts = np.where(guest, 0, lengths - size + 1 - new)
-        suffix = np.repeat(np.arange(len(order)), counts)
-        window = np.arange(len(suffix)) - np.repeat(np.cumsum(counts) - counts, counts) + new[suffix]
-        data = np.frombuffer(b"".join(text for _, _, text, _ in order), dtype=np.uint8)
-        high, low = _window_hashes(data, (np.cumsum(lengths) - lengths)[suffix] + window, size)
-        known = window < settled[suffix]
-        begin = firsts[suffix] + window
-        found.append(_batch(_FOUND, [pa.array(x, mask=known) for x in (ids[suffix], prints[suffix], begin, begin + size)] + [high, low]))
+        at = rows[0]["range"]
+        edges = {splitter[:anchor] for splitter in splitters[max(at - 1, 0) : at + 1]}
+        texts, owners, divided, found = [], [], [], []
+        held, group, is_divided = 0, 0, False
+        for r, i, suffix, shared in merged([(row["shared"], row["rest"]) for row in rows]):
+            if shared < anchor:
+                if held > _HELD_BYTES:
+                    found.append(_compare(texts, owners, divided, size))
+                    texts, owners, divided, held = [], [], [], 0
+                group, is_divided = len(texts), suffix[:anchor] in edges
+            elif held > 4 * _HELD_BYTES:
+                divided[group:] = [True] * (len(texts) - group)
+                found.append(_compare(texts, owners, divided, size))
+                texts, owners, divided, held = [], [], [], 0
+                group, is_divided = 0, True
+            row = rows[r]
+            texts.append(row["before"][i] + suffix)
+            owners.append((row["_id"][i], row["_print"][i], row["first"][i]))
+            divided.append(is_divided)
+            held += len(texts[-1])
+        found.append(_compare(texts, owners, divided, size))
         return pa.Table.from_batches(found)
 
     return run
@@ -303,7 +323,7 @@ def _without(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], names=_KEPT.names)
 
 
-def remove_repeated_strings(docs: DataFrame, size: int = 200) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, size: int = 200, sample: int = 512) -> DataFrame:
     """``docs`` with the bytes left after every string of ``size`` bytes that occurs twice is gone.
 
     A byte of ``text`` (in UTF-8) goes if a string of ``size`` bytes covers it
@@ -314,24 +334,27 @@ def remove_repeated_strings(docs: DataFrame, size: int = 200) -> DataFrame:
     ``n_removed`` and ``n_spans``, the number of removed pieces; columns of
     these names are replaced. Null texts count as empty. Rows
     may repeat and doc_id may be null: each row is a document.
+
+    The ranges of the sort are cut by a few suffixes per range, taken from one
+    in ``sample`` anchors; this changes nothing in the result.
     """
     spark = docs.sparkSession
     anchor = max(size // 2, 1)
     keys = {"_id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), "_print": F.xxhash64("text")}
     texts = docs.select("text", *[column.alias(name) for name, column in keys.items()]).where(F.octet_length("text") >= size)
     ranges = materialize(
-        texts.mapInArrow(_ranges(size, anchor), "_id bigint, _print bigint, first bigint, last bigint, anchor bigint, shown binary")
+        texts.mapInArrow(_ranges(size, anchor, sample), "_id bigint, _print bigint, first int, last int, place int, anchor bigint, shown binary")
     )
     twice = materialize(ranges.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
     likely = ranges.join(twice, "anchor", "left_semi")
     n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shown = ranges.where("shown is not null").join(twice, "anchor", "left_semi").select("shown").distinct()
-    sample = sorted(bytes(row.shown) for row in shown.orderBy(F.xxhash64("shown")).limit(_PER_RANGE * n_ranges).collect())
-    splitters = sorted({sample[len(sample) * i // n_ranges] for i in range(1, n_ranges)}) if sample else []
+    examples = sorted(bytes(row.shown) for row in shown.orderBy(F.xxhash64("shown")).limit(_PER_RANGE * n_ranges).collect())
+    splitters = sorted({examples[len(examples) * i // n_ranges] for i in range(1, n_ranges)}) if examples else []
 
-    parts = likely.groupBy("_id", "_print").agg(F.collect_set(F.struct("first", "last")).alias("parts"))
+    parts = likely.groupBy("_id", "_print").agg(F.collect_set(F.struct("first", "last", "place")).alias("parts"))
     runs = materialize(texts.join(parts, ["_id", "_print"]).mapInArrow(_runs(splitters, size), _RUN))
-    found = materialize(runs.where("range >= 0").groupBy("range").applyInArrow(_merge(size), _FOUND))
+    found = materialize(runs.where("range >= 0").groupBy("range").applyInArrow(_merge(splitters, size, anchor), _FOUND))
 
     equal = runs.where("range < 0").select(F.explode(F.arrays_zip("_id", "_print", "first", "shared")).alias("x"))
     equal = equal.select("x._id", "x._print", F.col("x.first").alias("begin"), (F.col("x.first") + F.col("x.shared")).alias("end"))

@@ -21,10 +21,10 @@ def _plain(texts: list[str | None], size: int) -> list[tuple[bytes, int, int]]:
     return out
 
 
-def _check(spark, texts: list[str | None], size: int, parts: int = 5) -> None:
+def _check(spark, texts: list[str | None], size: int, **options) -> None:
     rows = [(i, t, "x") for i, t in enumerate(texts)]
-    df = spark.createDataFrame(rows, "doc_id bigint, text string, kept string").repartition(parts)
-    found = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in remove_repeated_strings(df, size).collect()}
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, kept string").repartition(5)
+    found = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in remove_repeated_strings(df, size, **options).collect()}
     assert found == dict(enumerate(_plain(texts, size)))
 
 
@@ -45,6 +45,15 @@ def test_copies_pieces_and_changes(spark):
         texts.append(text)
     texts += [None, "", "é" * 9, "é" * 10, "é" * 300, "ab" * 200, base[0], base[0]]
     _check(spark, texts, 20)
+    _check(spark, texts, 20, sample=1)
+
+
+def test_group_of_suffixes_over_many_ranges(spark):
+    rng = random.Random(3)
+    line = _words(rng, 24)
+    texts = [_words(rng, 30) + line + _words(rng, 12) for _ in range(300)]
+    texts += [t[20:50] + _words(rng, 9) for t in texts[:60]]
+    _check(spark, texts, 20, sample=1)
 
 
 def test_production_length(spark):
