@@ -124,7 +124,10 @@ def _shared(a: bytes, b: bytes, known: int = 0) -> int:
     return end - (differ.bit_length() + 7) // 8
 
 
-_RUN = "range int, shared array<int>, rest array<binary>, before array<binary>, _id array<bigint>, _print array<bigint>, first array<bigint>"
+_RUN = (
+    "range int, shared array<int>, rest array<binary>, before array<binary>, _id array<bigint>, _print array<bigint>, first array<bigint>, "
+    "equal_id array<bigint>, equal_print array<bigint>, equal_first array<bigint>, equal_end array<bigint>"
+)
 _FOUND = "_id bigint, _print bigint, begin bigint, end bigint, high bigint, low bigint"
 
 
@@ -138,29 +141,31 @@ def _batch(schema: str, columns: list) -> pa.RecordBatch:
 def _sorted_run(suffixes: list[tuple], splitters: list[bytes]) -> Iterator[pa.RecordBatch]:
     """Sort suffixes (suffix, bytes before it, _id, _print, first) and cut them into front-coded pieces.
 
-    Of those that are equal here only one travels, without an owner: all their windows are settled.
+    Of those that are equal here only one is merged, without an owner: all
+    their windows occur twice, which the piece says in its last columns.
     """
     suffixes.sort()
-    run, equal = [], []
+    run, equal, places = [], [], []
     for suffix in suffixes:
         if run and run[-1][:2] == suffix[:2]:
             length = len(suffix[0]) + len(suffix[1])
-            if run[-1][2] is not None:
-                equal.append((*run[-1][2:], length))
-                run[-1] = (*suffix[:2], None, None, None)
-            equal.append((*suffix[2:], length))
+            for owner in (run[-1][2:], suffix[2:]):
+                if owner[0] is not None:
+                    equal.append((*owner, owner[2] + length))
+                    places.append(len(run) - 1)
+            run[-1] = (*suffix[:2], None, None, None)
         else:
             run.append(suffix)
-    if equal:
-        ids, prints, firsts, lengths = zip(*equal, strict=True)
-        yield _batch(_RUN, [[-1], [lengths], [[]], [[]], [ids], [prints], [firsts]])
     cuts = [0, *(bisect_left(run, splitter, key=lambda suffix: suffix[0]) for splitter in splitters), len(run)]
     pieces = []
     for i, (low, high) in enumerate(zip(cuts, cuts[1:])):
         if low < high:
             texts, *rest = zip(*run[low:high], strict=True)
             known = [0, *map(_shared, texts, texts[1:])]
-            pieces.append((i, known, [text[k:] for text, k in zip(texts, known, strict=True)], *rest))
+            same = equal[bisect_left(places, low) : bisect_left(places, high)]
+            pieces.append(
+                (i, known, [text[k:] for text, k in zip(texts, known, strict=True)], *rest, *(zip(*same, strict=True) if same else [()] * 4))
+            )
     for at in range(0, len(pieces), 64):
         yield _batch(_RUN, list(zip(*pieces[at : at + 64], strict=True)))
 
@@ -276,7 +281,9 @@ def _merge(splitters: list[bytes], size: int, anchor: int) -> Callable:
         rows = table.to_pylist()
         at = rows[0]["range"]
         edges = {splitter[:anchor] for splitter in splitters[max(at - 1, 0) : at + 1]}
-        texts, owners, divided, found = [], [], [], []
+        texts, owners, divided = [], [], []
+        columns = [[x for row in rows for x in row[name]] for name in ("equal_id", "equal_print", "equal_first", "equal_end")]
+        found = [_batch(_FOUND, [*columns, *[pa.nulls(len(columns[0]), pa.int64())] * 2])]
         held, group, is_divided = 0, 0, False
         for r, i, suffix, shared in merged([(row["shared"], row["rest"]) for row in rows]):
             if shared < anchor:
@@ -339,7 +346,7 @@ def remove_repeated_strings(docs: DataFrame, size: int = 200, sample: int = 512)
     in ``sample`` anchors; this changes nothing in the result.
     """
     spark = docs.sparkSession
-    anchor = max(size // 2, 1)
+    anchor = max(size // 4, 1)
     keys = {"_id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), "_print": F.xxhash64("text")}
     texts = docs.select("text", *[column.alias(name) for name, column in keys.items()]).where(F.octet_length("text") >= size)
     ranges = materialize(
@@ -353,19 +360,15 @@ def remove_repeated_strings(docs: DataFrame, size: int = 200, sample: int = 512)
     splitters = sorted({examples[len(examples) * i // n_ranges] for i in range(1, n_ranges)}) if examples else []
 
     parts = likely.groupBy("_id", "_print").agg(F.collect_set(F.struct("first", "last", "place")).alias("parts"))
-    runs = materialize(texts.join(parts, ["_id", "_print"]).mapInArrow(_runs(splitters, size), _RUN))
-    found = materialize(runs.where("range >= 0").groupBy("range").applyInArrow(_merge(splitters, size, anchor), _FOUND))
+    runs = texts.join(parts, ["_id", "_print"]).mapInArrow(_runs(splitters, size), _RUN)
+    found = materialize(runs.groupBy("range").applyInArrow(_merge(splitters, size, anchor), _FOUND))
 
-    equal = runs.where("range < 0").select(F.explode(F.arrays_zip("_id", "_print", "first", "shared")).alias("x"))
-    equal = equal.select("x._id", "x._print", F.col("x.first").alias("begin"), (F.col("x.first") + F.col("x.shared")).alias("end"))
     windows = found.where("high is not null")
     again = windows.groupBy("high", "low").agg(F.count(F.lit(1)).alias("n"), F.count("_id").alias("open")).where("n > 1 and open > 0")
     late = windows.where("_id is not null").join(again, ["high", "low"], "left_semi")
     cuts = (
         found.where("high is null")
         .unionByName(late)
-        .select(equal.columns)
-        .unionByName(equal)
         .groupBy("_id", "_print")
         .agg(F.collect_set(F.struct("begin", "end")).alias("_cuts"))
     )
