@@ -98,21 +98,19 @@ def _suffix_ranges(texts: pa.Array, size: int, anchor: int) -> tuple[np.ndarray,
     return text, first - offsets[text], last - offsets[text], place - offsets[text], keys
 
 
-def _ranges(size: int, anchor: int, shown_of: int) -> Callable:
+def _anchors(size: int, anchor: int, shown_of: int) -> Callable:
+    """The anchors of each text, and a few suffixes for the sample."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, first, last, place, keys = _suffix_ranges(batch.column("text"), size, anchor)
+            text, _, last, place, keys = _suffix_ranges(batch.column("text"), size, anchor)
             data, offsets = text_bytes(batch.column("text"))
-            shown: list[bytes | None] = [None] * len(keys)
-            for i in np.flatnonzero(keys % np.uint64(shown_of) == 0):
-                begin = offsets[text[i]]
-                shown[i] = data[begin + place[i] : begin + last[i] + size].tobytes()
-            rows = pa.array(text)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_id").take(rows), batch.column("_print").take(rows), *(pa.array(x.astype(np.int32)) for x in (first, last, place)),
-                 pa.array(keys.view(np.int64)), pa.array(shown, pa.binary())],
-                names=["_id", "_print", "first", "last", "place", "anchor", "shown"],
-            )
+            shown = np.flatnonzero(keys % np.uint64(shown_of) == 0)
+            suffixes = [data[offsets[text[i]] + place[i] : offsets[text[i]] + last[i] + size].tobytes() for i in shown]
+            rows = np.arange(batch.num_rows + 1)
+            lists = ((text, keys.view(np.int64)), (text[shown], keys[shown].view(np.int64)), (text[shown], pa.array(suffixes, pa.binary())))
+            columns = [pa.ListArray.from_arrays(pa.array(np.searchsorted(at, rows).astype(np.int32)), values) for at, values in lists]
+            yield pa.RecordBatch.from_arrays([batch.column("_print"), *columns], names=["_print", "anchors", "shown", "suffixes"])
 
     return run
 
@@ -170,17 +168,20 @@ def _sorted_run(suffixes: list[tuple], splitters: list[bytes]) -> Iterator[pa.Re
         yield _batch(_RUN, list(zip(*pieces[at : at + 64], strict=True)))
 
 
-def _runs(splitters: list[bytes], size: int) -> Callable:
+def _runs(splitters: list[bytes], size: int, anchor: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         suffixes, held = [], 0
         for batch in batches:
+            text, first, last, place, keys = _suffix_ranges(batch.column("text"), size, anchor)
             data, offsets = text_bytes(batch.column("text"))
-            columns = (batch.column(name).to_pylist() for name in ("_id", "_print", "parts"))
-            for begin, doc, text_print, parts in zip(offsets[:-1].tolist(), *columns, strict=True):
-                for part in parts:
-                    first, place, end = begin + part["first"], begin + part["place"], begin + part["last"] + size
-                    suffixes.append((data[place:end].tobytes(), data[first:place].tobytes(), doc, text_print, part["first"]))
-                    held += end - first
+            shared = np.isin(keys.view(np.int64), batch.column("anchors").flatten().to_numpy())
+            ids, prints = (batch.column(name).to_numpy() for name in ("_id", "_print"))
+            text, first, last, place = (x[shared] for x in (text, first, last, place))
+            begin = offsets[text]
+            spots = zip(*(x.tolist() for x in (begin + place, begin + last + size, begin + first, ids[text], prints[text], first)), strict=True)
+            for at, end, start, doc, text_print, window in spots:
+                suffixes.append((data[at:end].tobytes(), data[start:at].tobytes(), doc, text_print, window))
+                held += end - start
                 if held > _RUN_BYTES:
                     yield from _sorted_run(suffixes, splitters)
                     suffixes, held = [], 0
@@ -347,20 +348,23 @@ def remove_repeated_strings(docs: DataFrame, size: int = 200, sample: int = 512)
     """
     spark = docs.sparkSession
     anchor = max(size // 4, 1)
-    keys = {"_id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), "_print": F.xxhash64("text")}
+    keys = {"_id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), "_print": F.xxhash64("doc_id", "text")}
     texts = docs.select("text", *[column.alias(name) for name, column in keys.items()]).where(F.octet_length("text") >= size)
-    ranges = materialize(
-        texts.mapInArrow(_ranges(size, anchor, sample), "_id bigint, _print bigint, first int, last int, place int, anchor bigint, shown binary")
+    anchors = materialize(
+        texts.select("_print", "text").mapInArrow(
+            _anchors(size, anchor, sample), "_print bigint, anchors array<bigint>, shown array<bigint>, suffixes array<binary>"
+        )
     )
-    twice = materialize(ranges.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
-    likely = ranges.join(twice, "anchor", "left_semi")
+    single = anchors.select("_print", F.explode("anchors").alias("anchor"))
+    twice = materialize(single.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
+    shown = anchors.select(F.explode(F.arrays_zip("shown", "suffixes")).alias("x")).select(F.col("x.shown").alias("anchor"), "x.suffixes")
+    shown = shown.join(twice, "anchor", "left_semi").select("suffixes").distinct()
     n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shown = ranges.where("shown is not null").join(twice, "anchor", "left_semi").select("shown").distinct()
-    examples = sorted(bytes(row.shown) for row in shown.orderBy(F.xxhash64("shown")).limit(_PER_RANGE * n_ranges).collect())
+    examples = sorted(bytes(row.suffixes) for row in shown.orderBy(F.xxhash64("suffixes")).limit(_PER_RANGE * n_ranges).collect())
     splitters = sorted({examples[len(examples) * i // n_ranges] for i in range(1, n_ranges)}) if examples else []
 
-    parts = likely.groupBy("_id", "_print").agg(F.collect_set(F.struct("first", "last", "place")).alias("parts"))
-    runs = texts.join(parts, ["_id", "_print"]).mapInArrow(_runs(splitters, size), _RUN)
+    shared = single.join(twice, "anchor", "left_semi").groupBy("_print").agg(F.collect_set("anchor").alias("anchors"))
+    runs = texts.join(shared, "_print").mapInArrow(_runs(splitters, size, anchor), _RUN)
     found = materialize(runs.groupBy("range").applyInArrow(_merge(splitters, size, anchor), _FOUND))
 
     windows = found.where("high is not null")
