@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from marquee.llm.words import mix, text_bytes
+from marquee.llm.words import mix, slices, text_bytes
 from marquee.session import materialize
 
 _STEP = 1 << 20
@@ -73,11 +73,11 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 def _suffix_ranges(texts: pa.Array, size: int, anchor: int) -> tuple[np.ndarray, ...]:
     """For each run of windows with one anchor: the text, first and last window, the anchor's place and its string's hash."""
     data, offsets = text_bytes(texts)
-    edges = np.zeros(len(data) + 1, dtype=np.int64)
+    edges = np.zeros(len(data) + 1, dtype=np.int8)
     long = np.flatnonzero(np.diff(offsets) >= size)
     edges[offsets[long]] += 1
     edges[offsets[long + 1] - size + 1] -= 1
-    inside = np.cumsum(edges)[:-1] > 0
+    inside = np.cumsum(edges, dtype=np.int8)[:-1] > 0
     found = []
     for at in range(0, max(len(data) - size + 1, 0), _STEP):
         piece = data[at : at + _STEP + size - 1]
@@ -102,7 +102,7 @@ def _anchors(size: int, anchor: int, shown_of: int) -> Callable:
     """The anchors of each text, and a few suffixes for the sample."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch)):
             text, _, last, place, keys = _suffix_ranges(batch.column("text"), size, anchor)
             data, offsets = text_bytes(batch.column("text"))
             shown = np.flatnonzero(keys % np.uint64(shown_of) == 0)
@@ -171,7 +171,7 @@ def _sorted_run(suffixes: list[tuple], splitters: list[bytes]) -> Iterator[pa.Re
 def _runs(splitters: list[bytes], size: int, anchor: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         suffixes, held = [], 0
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch)):
             text, first, last, place, keys = _suffix_ranges(batch.column("text"), size, anchor)
             data, offsets = text_bytes(batch.column("text"))
             shared = np.isin(keys.view(np.int64), batch.column("anchors").flatten().to_numpy())
