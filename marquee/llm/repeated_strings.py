@@ -17,9 +17,10 @@ Windows of these groups are compared over all tasks by 128-bit hashes.
 
 from __future__ import annotations
 
-import hashlib
+import zlib
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -123,7 +124,7 @@ def _shared(a: bytes, b: bytes, known: int = 0) -> int:
 
 
 _RUN = (
-    "range int, shared array<int>, rest array<binary>, before array<binary>, _id array<bigint>, _print array<bigint>, first array<bigint>, "
+    "range int, shared array<int>, rest_ends array<int>, rest binary, before_ends array<int>, before binary, _id array<bigint>, _print array<bigint>, first array<bigint>, "
     "equal_id array<bigint>, equal_print array<bigint>, equal_first array<bigint>, equal_end array<bigint>"
 )
 _FOUND = "_id bigint, _print bigint, begin bigint, end bigint, high bigint, low bigint"
@@ -131,11 +132,20 @@ _FOUND = "_id bigint, _print bigint, begin bigint, end bigint, high bigint, low
 
 def _batch(schema: str, columns: list) -> pa.RecordBatch:
     kinds = {"int": pa.int32(), "bigint": pa.int64(), "array<int>": pa.list_(pa.int32()), "array<bigint>": pa.list_(pa.int64()),
-             "array<binary>": pa.list_(pa.binary())}
+             "binary": pa.binary()}
     fields = [x.split() for x in schema.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[kind]) for c, (_, kind) in zip(columns, fields, strict=True)], names=[n for n, _ in fields])
 
 
+def _pack(strings: Sequence[bytes]) -> tuple[list[int], bytes]:
+    return list(accumulate(map(len, strings))), zlib.compress(b"".join(strings), 1)
+
+
+def _unpack(ends: list[int], packed: bytes) -> list[bytes]:
+    data = zlib.decompress(packed)
+    return [data[begin:end] for begin, end in zip([0, *ends], ends)]
+
+
 def _sorted_run(suffixes: list[tuple], splitters: list[bytes]) -> Iterator[pa.RecordBatch]:
     """Sort suffixes (suffix, bytes before it, _id, _print, first) and cut them into front-coded pieces.
 
@@ -158,11 +168,12 @@ def _sorted_run(suffixes: list[tuple], splitters: list[bytes]) -> Iterator[pa.Re
     pieces = []
     for i, (low, high) in enumerate(zip(cuts, cuts[1:])):
         if low < high:
-            texts, *rest = zip(*run[low:high], strict=True)
+            texts, before, *owners = zip(*run[low:high], strict=True)
             known = [0, *map(_shared, texts, texts[1:])]
             same = equal[bisect_left(places, low) : bisect_left(places, high)]
             pieces.append(
-                (i, known, [text[k:] for text, k in zip(texts, known, strict=True)], *rest, *(zip(*same, strict=True) if same else [()] * 4))
+                (i, known, *_pack([text[k:] for text, k in zip(texts, known, strict=True)]), *_pack(before), *owners,
+                 *(zip(*same, strict=True) if same else [()] * 4))
             )
     for at in range(0, len(pieces), 64):
         yield _batch(_RUN, list(zip(*pieces[at : at + 64], strict=True)))
@@ -285,8 +296,9 @@ def _merge(splitters: list[bytes], size: int, anchor: int) -> Callable:
         texts, owners, divided = [], [], []
         columns = [[x for row in rows for x in row[name]] for name in ("equal_id", "equal_print", "equal_first", "equal_end")]
         found = [_batch(_FOUND, [*columns, *[pa.nulls(len(columns[0]), pa.int64())] * 2])]
+        before = [_unpack(row["before_ends"], row["before"]) for row in rows]
         held, group, is_divided = 0, 0, False
-        for r, i, suffix, shared in merged([(row["shared"], row["rest"]) for row in rows]):
+        for r, i, suffix, shared in merged([(row["shared"], _unpack(row["rest_ends"], row["rest"])) for row in rows]):
             if shared < anchor:
                 if held > _HELD_BYTES:
                     found.append(_compare(texts, owners, divided, size))
@@ -298,7 +310,7 @@ def _merge(splitters: list[bytes], size: int, anchor: int) -> Callable:
                 texts, owners, divided, held = [], [], [], 0
                 group, is_divided = 0, True
             row = rows[r]
-            texts.append(row["before"][i] + suffix)
+            texts.append(before[r][i] + suffix)
             owners.append((row["_id"][i], row["_print"][i], row["first"][i]))
             divided.append(is_divided)
             held += len(texts[-1])
