@@ -138,7 +138,7 @@ def _batch(schema: str, columns: list) -> pa.RecordBatch:
 
 
 def _pack(strings: Sequence[bytes]) -> tuple[list[int], bytes]:
-    return list(accumulate(map(len, strings))), zlib.compress(b"".join(strings), 1)
+    return list(accumulate(map(len, strings))), zlib.compress(b"".join(strings))
 
 
 def _unpack(ends: list[int], packed: bytes) -> list[bytes]:
@@ -359,13 +359,11 @@ def remove_repeated_strings(docs: DataFrame, size: int = 200, sample: int = 512)
     in ``sample`` anchors; this changes nothing in the result.
     """
     spark = docs.sparkSession
-    anchor = max(size // 4, 1)
+    anchor = max(size // 6, 1)
     keys = {"_id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), "_print": F.xxhash64("doc_id", "text")}
     texts = docs.select("text", *[column.alias(name) for name, column in keys.items()]).where(F.octet_length("text") >= size)
-    anchors = materialize(
-        texts.select("_print", "text").mapInArrow(
-            _anchors(size, anchor, sample), "_print bigint, anchors array<bigint>, shown array<bigint>, suffixes array<binary>"
-        )
+    anchors = texts.select("_print", "text").mapInArrow(
+        _anchors(size, anchor, sample), "_print bigint, anchors array<bigint>, shown array<bigint>, suffixes array<binary>"
     )
     single = anchors.select("_print", F.explode("anchors").alias("anchor"))
     twice = materialize(single.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
