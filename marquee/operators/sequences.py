@@ -112,3 +112,22 @@ def nearest_rank_percentiles(
     totals = upto.groupBy(*keys).agg(F.max("_upto").alias("n"))
     found = [F.min(F.when(F.col("_upto") * 100 >= F.col("n") * p, F.col(value_col))).alias(name) for name, p in percents.items()]
     return upto.join(totals, keys).groupBy(*keys, "n").agg(*found)
+
+
+def latest_before(df: DataFrame, events: DataFrame, key: str, time_col: str, event_cols: list[str]) -> DataFrame:
+    """``df`` with the key's last event at or before each row's ``time_col``; rows without one get nulls.
+
+    ``event_cols`` names the event's time and the columns that come with it;
+    of events at the same time the one with the greatest values is taken.
+    """
+    event, row = F.struct(*event_cols), F.struct(*df.columns)
+    mixed = materialize(
+        events.select(key, F.col(event_cols[0]).alias("_at"), event.alias("_event"))
+        .unionByName(df.select(key, F.col(time_col).alias("_at"), row.alias("_row")), allowMissingColumns=True)
+        .withColumn("_seg", _day("_at"))
+    )
+    by_seg = Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    carry = mixed.groupBy(key, "_seg").agg(F.max("_event").alias("_last")).select(key, "_seg", F.max("_last").over(by_seg).alias("_carry"))
+    upto = Window.partitionBy(key, "_seg").orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    found = mixed.withColumn("_here", F.max("_event").over(upto)).where("_row is not null").join(carry, [key, "_seg"])
+    return found.select("_row.*", F.coalesce("_here", "_carry").alias("_found")).select(*df.columns, "_found.*")

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from marquee.functions.keys import name_key, title_key
 from marquee.operators.pairs import member_pairs
 from marquee.operators.ranking import rank_by_value, top_k
-from marquee.plans.common import credits, genre_links, loans_with_copy, report
+from marquee.plans.common import credits, genre_links, loans, loans_with_copy, report
 from marquee.session import materialize
+from marquee.sources.sinks import run_folder
 from marquee.sources.tables import RentalTables
 
 
@@ -220,3 +221,36 @@ def films_never_rented(t: RentalTables) -> DataFrame:
         .join(copies, "film_id", "left")
         .select("film_id", "title", F.coalesce("copies", F.lit(0)).cast("bigint").alias("copies"))
     )
+
+
+def _listed(df: DataFrame, name: str, *columns: str) -> DataFrame:
+    """Per film a sorted list of ``columns``, each different entry once."""
+    entry = F.struct(*columns) if len(columns) > 1 else F.col(columns[0])
+    return df.groupBy("film_id").agg(F.sort_array(F.collect_list(entry)).alias(name))
+
+
+@report
+def film_documents(t: RentalTables, out_dir: str | None = None) -> DataFrame:
+    """One document per film for an online catalogue, also written as a JSON line each.
+
+    Holds the film's details, the names of its genres, its cast by actor_id, and
+    for each store the number of copies and how many of them are not on loan. Lists without entries are empty, never null.
+    """
+    lent = loans(t).where("return_date is null").select("inventory_id", F.lit(1).alias("_lent")).distinct()
+    stock = (
+        t.inventory.select("inventory_id", "film_id", "store_id")
+        .join(lent, "inventory_id", "left")
+        .groupBy("film_id", "store_id")
+        .agg(F.count(F.lit(1)).alias("copies"), F.count_if(F.col("_lent").isNull()).alias("copies_available"))
+    )
+    lists = {
+        "genres": _listed(genre_links(t).join(t.category.select("category_id", "name"), "category_id"), "genres", "name"),
+        "actors": _listed(credits(t).join(t.actor.select("actor_id", "first_name", "last_name"), "actor_id"), "actors", "actor_id", "first_name", "last_name"),
+        "stock": _listed(stock, "stock", "store_id", "copies", "copies_available"),
+    }
+    films = t.film.select("film_id", "title", "description", "release_year", "length", "rating")
+    for name, found in lists.items():
+        films = films.join(found, "film_id", "left").withColumn(name, F.coalesce(name, F.array().cast(found.schema[name].dataType)))
+    documents = materialize(films)
+    documents.write.json(run_folder(t.spark, "film_documents", out_dir))
+    return documents
