@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.calendar import micros_between, wall_clock
 from marquee.functions.keys import email_key
-from marquee.operators.upsert import read_upserted, upsert_latest
+from marquee.operators.arrivals import append, newest_rows, prepare
 from marquee.operators.versions import latest_per_key
 from marquee.plans.common import MONEY, loan_payments, loans, payments, report
 from marquee.session import materialize
@@ -114,18 +114,14 @@ def payment_dedup(t: RentalTables, out_dir: str | None = None) -> DataFrame:
 
 
 RENTAL_COLUMNS = [f.name for f in SCHEMAS["rental"].fields]
-# Current-loan tables are stored by loan month: a loan's rental_date never changes between its
-# rows, and a batch of recent rows touches only recent months.
-def loan_month() -> F.Column:
-    return F.date_format(F.col("rental_date"), "yyyy-MM")
 
 
 @report
 def rental_current_upsert(t: RentalTables, target: str | None = None, batch_unit: str = "quarter") -> DataFrame:
     """Merge the loan rows, in arrival batches by ``last_update`` period, into a current-loan table.
 
-    Each batch is upserted by rental_id keeping the newest row, so late or
-    repeated rows never undo a newer state. Returns the final table.
+    The table keeps what every batch brought, and a loan's newest row holds, so late or
+    repeated rows never undo a newer state. Returns the loans' state after the last batch.
     """
     spark = t.spark
     target = run_folder(spark, "rental_current", target)
@@ -133,13 +129,13 @@ def rental_current_upsert(t: RentalTables, target: str | None = None, batch_unit
     # Whole periods as text bounds: the scan then skips row groups outside a batch's range.
     period = F.trunc(F.to_date("last_update"), batch_unit)
     starts = [str(r[0]) for r in rows.select(period.alias("start")).distinct().orderBy("start").collect()]
-    for start, end in zip(starts, [*starts[1:], None], strict=True):
+    prepare(spark, target)
+    for number, (start, end) in enumerate(zip(starts, [*starts[1:], None], strict=True)):
         batch = rows.where(F.col("last_update") >= wall_clock(start))
         if end:
             batch = batch.where(F.col("last_update") < wall_clock(end))
-        upsert_latest(batch, target, "rental_id", "last_update", bucket_by=loan_month())
-    merged = read_upserted(spark, target, RENTAL_COLUMNS)
-    return spark.createDataFrame([], SCHEMAS["rental"]) if merged is None else merged
+        append(target, number, row=latest_per_key(batch, "rental_id", "last_update"))
+    return newest_rows(spark, target, SCHEMAS["rental"], "rental_id", "last_update")
 
 
 @report

@@ -1,33 +1,26 @@
 """Streaming jobs: current-loan merge, payment dedup, revenue and loan counters, overdue alerts.
 
-Sinks are Parquet tables keyed by the report's key and stored in buckets
-(see ``marquee.operators.upsert``). A micro-batch
-is merged with ``foreachBatch`` keeping, per key, the row of the newest
-version, where the version is the micro-batch id or the row's own
-``last_update``. Spark replays a micro-batch after a failure with the
-same id and the same state, so a replay writes the same rows again and
-the table does not change: exactly-once results on at-least-once writes.
+Each micro-batch is appended to a plain Parquet table together with the
+corrections it makes to the job's figures (see ``marquee.operators.arrivals``). Spark replays a
+micro-batch after a failure with the same number and rows; the replay only
+repeats what is stored, so every row counts once, however late it arrives.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.calendar import hour_of, wall_clock
-from marquee.operators.upsert import read_upserted, stored_beside, stored_buckets, upsert_latest
+from marquee.operators.arrivals import append, follow, followed, matching, newest_rows, prepare, stored
 from marquee.operators.versions import latest_per_key
-from marquee.plans.curation import loan_month
 from marquee.session import materialize
 from marquee.sources.schemas import SCHEMAS
 
 MONEY = "decimal(15,2)"
-VERSION = "_batch"
 RENTAL_COLUMNS = [f.name for f in SCHEMAS["rental"].fields]
 PAYMENT_COLUMNS = [f.name for f in SCHEMAS["payment"].fields]
 
@@ -59,23 +52,24 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str):
     return w
 
 
-def read_keyed(spark: SparkSession, target: str, cols: list[str]) -> DataFrame:
-    """The current rows of a keyed sink table that has been written to."""
-    return read_upserted(spark, target, cols)
-
-
 # Current loan per rental_id ---------------------------------------------------------------
 
 
 def start_rental_merge(rentals: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep ``target`` holding each loan's newest row (greatest last_update) from the loan stream."""
+    """Keep up in ``target`` with each loan's newest row (greatest last_update) from the loan stream."""
+    prepare(rentals.sparkSession, target)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch, target, "rental_id", "last_update", bucket_by=loan_month())
+    def merge(batch: DataFrame, number: int) -> None:
+        append(target, number, row=latest_per_key(batch, "rental_id", "last_update"))
 
     return _writer(rentals, checkpoint, trigger, "rental_merge").foreachBatch(merge).start()
 
 
+def current_rentals(spark: SparkSession, target: str) -> DataFrame:
+    """Each loan's newest row received so far."""
+    return newest_rows(spark, target, SCHEMAS["rental"], "rental_id", "last_update")
+
+
 # Payments passed on once ---------------------------------------------------------------------
 
 
@@ -99,87 +93,70 @@ def start_payment_dedup(payments: DataFrame, sink: str, checkpoint: str, trigger
 # Daily revenue per store -------------------------------------------------------------------------
 
 
-def _upsert_versioned(keys: list[str], target: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.withColumn(VERSION, F.lit(batch_id)), target, keys, VERSION)
-
-    return merge
-
-
 def start_store_revenue(
-    payments: DataFrame,
-    staff: DataFrame,
-    target: str,
-    checkpoint: str,
-    lateness: str = "30 days",
-    trigger: dict | None = None,
+    payments: DataFrame, staff: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Daily revenue and payment count per store, by payment_date, kept in ``target``.
 
-    Payments are deduplicated by payment_id within the lateness allowance
-    (repeats share their payment_date, so the state expires with it) and
-    assigned through the static staff table. Days are calendar dates of the
+    A payment counts once per payment_id, on its own day and however late it
+    arrives, for the store of the employee who took it. Days are calendar dates of the
     zone-less payment_date, so no time zone moves a payment to another day.
-    Each micro-batch re-emits the updated days, which replace the previous
-    values.
     """
     assign = staff.where(F.col("store_id").isNotNull()).select("staff_id", "store_id")
-    per_day = (
-        payments.withColumn("_event", F.col("payment_date").cast("timestamp"))
-        .withWatermark("_event", lateness)
-        .dropDuplicates(["payment_id", "_event"])
-        .join(assign, "staff_id")
-        .groupBy("store_id", F.to_date("payment_date").alias("day"))
-        .agg(F.sum("amount").alias("_sum"), F.count(F.lit(1)).alias("payments"))
-        .select(
+    prepare(payments.sparkSession, target)
+
+    def taken(rows: DataFrame) -> DataFrame:
+        return rows.join(assign, "staff_id").select(
             "store_id",
-            "day",
-            F.coalesce(F.col("_sum"), F.lit(0)).cast(MONEY).alias("revenue"),
-            "payments",
+            F.to_date("payment_date").alias("day"),
+            F.coalesce("amount", F.lit(0)).cast(MONEY).alias("revenue"),
+            F.lit(1).cast("bigint").alias("payments"),
         )
-    )
-    return (
-        _writer(per_day, checkpoint, trigger, "store_revenue")
-        .outputMode("update")
-        .foreachBatch(_upsert_versioned(["store_id", "day"], target))
-        .start()
-    )
+
+    def apply(batch: DataFrame, number: int) -> None:
+        rows = batch.select("payment_id", "staff_id", "payment_date", "amount", "last_update")
+        follow(rows, number, target, "payment_id", "last_update", ["store_id", "day"], taken)
+
+    return _writer(payments, checkpoint, trigger, "store_revenue").foreachBatch(apply).start()
+
+
+def revenue_by_day(spark: SparkSession, target: str) -> DataFrame:
+    """Revenue and payments per store and day as of the last micro-batch."""
+    schema = f"store_id bigint, day date, revenue {MONEY}, payments bigint"
+    return followed(spark, target, schema, ["store_id", "day"]).where("payments > 0")
 
 
 # Loans per store and hour ---------------------------------------------------------------------------
 
 
 def start_hourly_rentals(
-    rentals: DataFrame,
-    inventory: DataFrame,
-    target: str,
-    checkpoint: str,
-    lateness: str = "45 days",
-    trigger: dict | None = None,
+    rentals: DataFrame, inventory: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Distinct loans per store and one-hour window of rental_date, kept in ``target``.
+    """Loans per store and one-hour window of rental_date, kept in ``target``.
 
-    Every row of a loan carries its rental_date, so deduplicating on
-    (rental_id, rental_date) under a watermark counts each loan once and
-    lets the state expire. ``lateness`` must cover how long after the loan
-    its first row can arrive. Hours are wall-clock hours of the zone-less
-    rental_date.
+    Every loan counts once, however late its first row arrives. If a newer
+    row names another copy or time, the loan moves to that store and hour. Hours are wall-clock hours of the
+    zone-less rental_date.
     """
     copies = inventory.select("inventory_id", "store_id")
-    hourly = (
-        rentals.withColumn("_event", F.col("rental_date").cast("timestamp"))
-        .withWatermark("_event", lateness)
-        .dropDuplicates(["rental_id", "_event"])
-        .join(copies, "inventory_id")
-        .groupBy("store_id", hour_of("rental_date").alias("window_start"))
-        .agg(F.count(F.lit(1)).alias("loans"))
-    )
-    return (
-        _writer(hourly, checkpoint, trigger, "hourly_rentals")
-        .outputMode("update")
-        .foreachBatch(_upsert_versioned(["store_id", "window_start"], target))
-        .start()
-    )
+    prepare(rentals.sparkSession, target)
+
+    def started(rows: DataFrame) -> DataFrame:
+        return rows.join(copies, "inventory_id").select(
+            "store_id", hour_of("rental_date").alias("window_start"), F.lit(1).cast("bigint").alias("loans")
+        )
+
+    def apply(batch: DataFrame, number: int) -> None:
+        rows = batch.select("rental_id", "inventory_id", "rental_date", "last_update")
+        follow(rows, number, target, "rental_id", "last_update", ["store_id", "window_start"], started)
+
+    return _writer(rentals, checkpoint, trigger, "hourly_rentals").foreachBatch(apply).start()
+
+
+def rentals_by_hour(spark: SparkSession, target: str) -> DataFrame:
+    """Loans per store and hour as of the last micro-batch."""
+    schema = "store_id bigint, window_start timestamp_ntz, loans bigint"
+    return followed(spark, target, schema, ["store_id", "window_start"]).where("loans > 0")
 
 
 # Open loans per store -------------------------------------------------------------------------------
@@ -188,84 +165,42 @@ def start_hourly_rentals(
 def start_open_loans(
     rentals: DataFrame, inventory: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running count of open loans per store, kept in ``<target>/stores`` (store_id, open_loans).
-
-    Each loan's newest row is kept in ``<target>/loans``, stored by loan
-    month. A micro-batch takes its newest row per loan, compares it with the
-    stored row of the loans it touches (only their months are read), turns
-    every loan that opens or closes into +1/-1 for its copy's store, adds
-    those to the store table, and then stores the new loan rows.
-
-    The store table records the micro-batch that last changed each store, so
-    a replayed batch leaves it alone; the loan rows are written after the
-    counts, so a stop between the two writes is repaired by the replay.
-    """
-    spark = rentals.sparkSession
+    """Running number of open loans per store, kept in ``target``; a loan is open while its newest row has no return_date."""
     copies = inventory.select("inventory_id", "store_id")
-    loans_path = f"{target}/loans"
-    stores_path = f"{target}/stores"
-    keep = ["rental_id", "rental_date", "inventory_id", "return_date", "last_update"]
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        incoming = materialize(latest_per_key(batch.select(*keep), "rental_id", "last_update"))
-        stored = stored_beside(incoming, loans_path, "rental_id", bucket_by=loan_month())
-        if stored is not None:
-            before = stored.select(
-                "rental_id",
-                F.col("inventory_id").alias("_old_copy"),
-                F.col("return_date").isNull().alias("_was_open"),
-                F.col("last_update").alias("_old_version"),
-            )
-            paired = incoming.join(before, "rental_id", "left")
-        else:
-            paired = incoming.select(
-                "*",
-                F.lit(None).cast("bigint").alias("_old_copy"),
-                F.lit(None).cast("boolean").alias("_was_open"),
-                F.lit(None).cast("timestamp_ntz").alias("_old_version"),
-            )
-        changed = paired.where(F.col("_old_version").isNull() | (F.col("last_update") > F.col("_old_version")))
-        opened = changed.where(F.col("return_date").isNull()).select("inventory_id", F.lit(1).alias("delta"))
-        closed = changed.where(F.coalesce(F.col("_was_open"), F.lit(False))).select(
-            F.col("_old_copy").alias("inventory_id"), F.lit(-1).alias("delta")
-        )
-        per_store = opened.unionByName(closed).join(copies, "inventory_id").groupBy("store_id").agg(
-            F.sum("delta").alias("_d")
-        )
-        counts = read_upserted(spark, stores_path)
-        if counts is not None:
-            current = counts.select(
-                "store_id", F.col("open_loans").alias("_old"), F.col(VERSION).alias("_seen")
-            )
-            per_store = per_store.join(current, "store_id", "left").where(
-                F.col("_seen").isNull() | (F.col("_seen") < F.lit(batch_id))
-            )
-        else:
-            per_store = per_store.withColumn("_old", F.lit(0))
-        rows = per_store.select(
-            "store_id",
-            (F.coalesce(F.col("_old"), F.lit(0)) + F.col("_d")).cast("bigint").alias("open_loans"),
-            F.lit(batch_id).cast("bigint").alias(VERSION),
+    prepare(rentals.sparkSession, target)
+
+    def still_out(rows: DataFrame) -> DataFrame:
+        return rows.where("return_date is null").join(copies, "inventory_id").select(
+            "store_id", F.lit(1).cast("bigint").alias("open_loans")
         )
-        upsert_latest(rows, stores_path, "store_id", VERSION)
-        upsert_latest(incoming, loans_path, "rental_id", "last_update", bucket_by=loan_month())
+
+    def apply(batch: DataFrame, number: int) -> None:
+        rows = batch.select("rental_id", "inventory_id", "return_date", "last_update")
+        follow(rows, number, target, "rental_id", "last_update", ["store_id"], still_out)
 
     return _writer(rentals, checkpoint, trigger, "open_loans").foreachBatch(apply).start()
 
 
 def open_loans_by_store(spark: SparkSession, target: str, inventory: DataFrame) -> DataFrame:
     """Open loans per store holding copies, 0 for stores with none open."""
-    stores = inventory.select("store_id").distinct()
-    counts = read_upserted(spark, f"{target}/stores", ["store_id", "open_loans"])
-    if counts is None:
-        return stores.withColumn("open_loans", F.lit(0).cast("bigint"))
-    return stores.join(counts, "store_id", "left").select(
+    counts = followed(spark, target, "store_id bigint, open_loans bigint", ["store_id"])
+    return inventory.select("store_id").distinct().join(counts, "store_id", "left").select(
         "store_id", F.coalesce("open_loans", F.lit(0)).cast("bigint").alias("open_loans")
     )
 
 
 # Overdue alerts ----------------------------------------------------------------------------------------
 
+_ALERT = "rental_id bigint, customer_id bigint, due_date timestamp_ntz, returned_late boolean, alert boolean"
+_DUE_LOAN = "rental_id bigint, customer_id bigint, due_date timestamp_ntz, return_date timestamp_ntz, last_update timestamp_ntz"
+
+
+def _verdicts(loans: DataFrame, now) -> DataFrame:
+    """Whether each loan is overdue at stream time ``now``; loans of unknown copies or films have no due date and never are."""
+    late = F.col("return_date").isNull() | (F.col("return_date") > F.col("due_date"))
+    overdue = F.coalesce((F.col("due_date") < wall_clock(now)) & late, F.lit(False))
+    return loans.select("rental_id", "customer_id", "due_date", F.col("return_date").isNotNull().alias("returned_late"), overdue.alias("alert"))
+
 
 def start_overdue_alerts(
     rentals: DataFrame,
@@ -275,94 +210,42 @@ def start_overdue_alerts(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """One alert per loan that passes its due time while out (or is returned after it), in ``<target>/alerts``.
-
-    Stream time is the newest last_update received; it is kept per
-    micro-batch in ``<target>/clock``. Each loan's newest row and due date are
-    kept in ``<target>/loans``, stored by loan month. A micro-batch
-    re-judges (a) the loans it brings a newer row for, and (b) stored loans
-    still out whose due date the stream clock has just passed; only the
-    months that can hold such due dates are read. A loan returned on time
-    after an alert gets its alert withdrawn (``alert`` false); a late return
-    sets ``returned_late``.
-
-    Writes go alerts, clock, loans: a replayed micro-batch finds the same
-    clock and, if its loan rows were already stored, nothing new to judge.
+    """One alert per loan that passes its due time while out (or is returned after it), kept in ``target``.
+
+    Stream time is the newest last_update received. A micro-batch judges the
+    loans it brings a newer row for, and the stored loans not back in time whose due date
+    stream time has just passed. The newest verdict on a loan holds, so a
+    return that was on time withdraws an earlier alert.
     """
     spark = rentals.sparkSession
-    copies = inventory.select("inventory_id", "film_id")
-    days = film.select("film_id", "rental_duration")
-    longest = days.agg(F.max("rental_duration")).first()[0] or 0
-    loans_path, clock_path, alerts_path = f"{target}/loans", f"{target}/clock", f"{target}/alerts"
-    keep = ["rental_id", "rental_date", "customer_id", "return_date", "last_update", "due_date"]
-
-    def judge(df: DataFrame, now) -> F.Column:
-        returned_late = F.col("return_date").isNotNull() & (F.col("return_date") > F.col("due_date"))
-        still_out = F.col("return_date").isNull() & (F.col("due_date") < wall_clock(now))
-        return df.select(
-            "rental_id",
-            "customer_id",
-            "due_date",
-            returned_late.alias("returned_late"),
-            (returned_late | still_out).alias("alert"),
-        )
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_per_key(batch, "rental_id", "last_update")
-        incoming = (
-            newest.join(copies, "inventory_id")
-            .join(days, "film_id")
-            .withColumn("due_date", F.col("rental_date") + F.make_dt_interval(days=F.col("rental_duration")))
-            .select(*keep)
+    days = inventory.select("inventory_id", "film_id").join(film.select("film_id", "rental_duration"), "film_id")
+    prepare(spark, target)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        due = F.col("rental_date") + F.make_dt_interval(days=F.col("rental_duration"))
+        incoming = materialize(
+            latest_per_key(batch, "rental_id", "last_update")
+            .join(days, "inventory_id", "left")
+            .select("rental_id", "customer_id", due.alias("due_date"), "return_date", "last_update")
         )
-        incoming = materialize(incoming)
-        clock = read_upserted(spark, clock_path)
-        before = clock.where(F.col("batch") < batch_id).agg(F.max("stream_time")).first()[0] if clock else None
-        batch_max = batch.agg(F.max("last_update")).first()[0]
-        now = max(t for t in (before, batch_max) if t is not None) if (before or batch_max) else None
+        known = stored(spark, target, "row", _DUE_LOAN, number).drop("batch")
+        before = known.agg(F.max("last_update")).first()[0]
+        now = max((x for x in (before, incoming.agg(F.max("last_update")).first()[0]) if x is not None), default=None)
         if now is None:
             return
-        judged = []
-        changed = incoming
-        seen = stored_beside(incoming, loans_path, "rental_id", bucket_by=loan_month())
-        if seen is not None:
-            seen = seen.select("rental_id", F.col("last_update").alias("_stored"))
-            changed = incoming.join(seen, "rental_id", "left").where(
-                F.col("_stored").isNull() | (F.col("last_update") > F.col("_stored"))
-            )
+        older = matching(incoming, known, "rental_id")
+        changed = latest_per_key(older.unionByName(incoming), "rental_id", "last_update")
         if before is not None:
-            first_month = (before - dt.timedelta(days=int(longest) + 1)).strftime("%Y-%m")
-            recent = [bucket for bucket in stored_buckets(spark, loans_path) if bucket >= first_month]
-            stored = read_upserted(spark, loans_path, buckets=recent)
-            if stored is not None:
-                passing = (
-                    stored.where(F.col("return_date").isNull())
-                    .where((F.col("due_date") >= wall_clock(before)) & (F.col("due_date") < wall_clock(now)))
-                    .join(changed.select("rental_id"), "rental_id", "left_anti")
-                )
-                judged.append(judge(passing, now).where(F.col("alert")))
-        verdicts = judge(changed, now)
-        # Raised alerts are written; a cleared verdict is written only to withdraw a raised alert.
-        judged.append(verdicts.where(F.col("alert")))
-        known = read_upserted(spark, alerts_path)
-        if known is not None:
-            raised = known.where(F.col("alert")).select("rental_id")
-            judged.append(verdicts.where(~F.col("alert")).join(raised, "rental_id", "left_semi"))
-        alerts = judged[0]
-        for more in judged[1:]:
-            alerts = alerts.unionByName(more)
-        upsert_latest(alerts.withColumn(VERSION, F.lit(batch_id).cast("bigint")), alerts_path, "rental_id", VERSION)
-        clock = spark.createDataFrame([(batch_id, now)], "batch bigint, stream_time timestamp_ntz")
-        upsert_latest(clock, clock_path, "batch", "stream_time", buckets=1)
-        upsert_latest(incoming, loans_path, "rental_id", "last_update", bucket_by=loan_month())
+            late = F.col("return_date").isNull() | (F.col("return_date") > F.col("due_date"))
+            passes = late & (F.col("due_date") >= wall_clock(before)) & (F.col("due_date") < wall_clock(now))
+            passing = latest_per_key(matching(known.where(passes), known, "rental_id"), "rental_id", "last_update").where(passes)
+            changed = changed.unionByName(passing.join(incoming, "rental_id", "left_anti"))
+        append(target, number, row=incoming, alert=_verdicts(changed, now))
 
     return _writer(rentals, checkpoint, trigger, "overdue_alerts").foreachBatch(apply).start()
 
 
 def current_alerts(spark: SparkSession, target: str) -> DataFrame:
-    """The alert table: loans whose newest alert row is raised."""
-    alerts = read_upserted(spark, f"{target}/alerts")
-    if alerts is None:
-        schema = "rental_id bigint, customer_id bigint, due_date timestamp_ntz, returned_late boolean"
-        return spark.createDataFrame([], schema)
-    return alerts.where(F.col("alert")).select("rental_id", "customer_id", "due_date", "returned_late")
+    """The loans that are overdue by their newest verdict."""
+    verdicts = latest_per_key(stored(spark, target, "alert", _ALERT), "rental_id", "batch")
+    return verdicts.where("alert").select("rental_id", "customer_id", "due_date", "returned_late")

@@ -5,9 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators.upsert import read_upserted, upsert_latest
+from marquee.operators.arrivals import append, newest_rows, prepare
 from marquee.plans import curation
-from marquee.plans.curation import loan_month
 from marquee.sources.schemas import SCHEMAS
 from marquee.sources.tables import SchemaMismatch, read_table
 from tables import tiny
@@ -55,9 +54,10 @@ def test_upsert_is_independent_of_batching(spark, sf001, scratch):
         rental.where((F.to_date("last_update") < cut) & (F.col("rental_id") % 2 == 0)),
         rental.where((F.to_date("last_update") < cut) & (F.col("rental_id") % 2 == 1)),
     ]
-    for b in batches + batches[:1]:
-        upsert_latest(b, target, "rental_id", "last_update", bucket_by=loan_month())
-    got = _rows(read_upserted(spark, target, [f.name for f in SCHEMAS["rental"].fields]))
+    prepare(spark, target)
+    for number, b in enumerate(batches + batches[:1]):
+        append(target, number, row=b)
+    got = _rows(newest_rows(spark, target, SCHEMAS["rental"], "rental_id", "last_update"))
     assert got == want
 
 
@@ -80,31 +80,6 @@ def test_payment_dedup_keeps_fees_refunds_and_nulls(spark, tmp_path, scratch):
     assert got.where(F.col("amount").isNull()).count() == 1
 
 
-def test_upsert_of_an_empty_first_batch_and_a_stop_before_the_switch(spark, scratch, monkeypatch):
-    from marquee.operators import upsert
-
-    schema = "id bigint, month string, version int"
-    upsert_latest(spark.createDataFrame([], schema), scratch, "id", "version")
-    assert upsert.read_upserted(spark, scratch) is None
-    rows = spark.createDataFrame([(i, "2024-01", 1) for i in range(100)], schema)
-    upsert_latest(rows, scratch, "id", "version", bucket_by=F.col("month"))
-    assert len(upsert.stored_buckets(spark, scratch)) == 4  # one month, written by several tasks
-
-    newer = spark.createDataFrame([(7, "2024-01", 2), (500, "2024-02", 1)], schema)
-    with monkeypatch.context() as stopped:
-        stopped.setattr(upsert, "_switch", lambda *_: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            upsert_latest(newer, scratch, "id", "version", bucket_by=F.col("month"))
-    assert upsert.read_upserted(spark, scratch).count() == 100
-    before = upsert.stored_buckets(spark, scratch)
-    for _ in range(2):
-        upsert_latest(newer, scratch, "id", "version", bucket_by=F.col("month"))
-        got = {r.id: r.version for r in upsert.read_upserted(spark, scratch).collect()}
-        assert got == {**{i: 1 for i in range(100)}, 7: 2, 500: 1}
-    after = upsert.stored_buckets(spark, scratch)
-    assert sum(after.get(k) == v for k, v in before.items()) == 3  # only the touched part was rewritten
-
-
 def test_merged_patrons_keep_every_loan_and_payment(spark, sf001, scratch):
     people = curation.merge_patrons(spark, sf001, out_dir=scratch)
     read = spark.read.parquet

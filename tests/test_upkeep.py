@@ -19,7 +19,7 @@ def shop(spark, tmp_path_factory):
 def test_film_documents(spark, shop, scratch):
     found = {r.film_id: r for r in catalog.film_documents(shop, scratch).collect()}
     assert found[1].genres == ["Comédie", "Drama"] and [a.actor_id for a in found[1].actors] == [1, 2, 3]
-    assert [tuple(s) for s in found[1].stock] == [(1, 1, 1), (2, 1, 1)]
+    assert [tuple(s) for s in found[1].stock] == [(1, 1, 0), (2, 1, 1)]  # loan 5 still holds copy 1
     assert [tuple(s) for s in found[2].stock] == [(1, 1, 1), (2, 1, 0)]
     assert found[4].actors[0].last_name == "ROY" and found[3].actors == []
     lines = [json.loads(r.value) for r in spark.read.text(scratch).collect()]
