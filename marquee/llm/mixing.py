@@ -58,6 +58,9 @@ def _search(mixes: Callable[[list[float]], list], fits: Callable[[object], bool]
     return high
 
 
+ADDED = ("weight", "pass", "turn", "slot")
+
+
 def mix_sources(
     docs: DataFrame,
     max_passes: float | None = 2.0,
@@ -78,16 +81,17 @@ def mix_sources(
         block_tokens: Tokens of a block, about.
         seed: Another seed gives another order.
 
-    Adds ``weight`` (the source's share of the mix), ``pass`` (from 0),
+    Adds these columns, or replaces those of the same names: ``weight`` (the source's share of the mix), ``pass`` (from 0),
     ``turn`` and ``slot``: reading by (turn, slot) goes block by block through
     a random order of all sources' blocks. A null source and an empty one are one
     source. Rows without text have no tokens; they are read in whole passes, and a source
     that has no tokens at all is read once, with weight 0. Repeated rows each count.
     """
     tokens = F.regexp_count("text", F.lit(r"\S+")) if tokens is None else tokens
+    kept = [name for name in docs.columns if name not in ADDED]
     rows = docs.withColumns(
         {"_source": F.coalesce("source", F.lit("")), "_tokens": F.coalesce(tokens, F.lit(0)).cast("bigint")}
-    )
+    ).drop(*ADDED)
     sizes = materialize(rows.groupBy("_source").agg(F.sum("_tokens").alias("tokens")))
     total = float(sizes.agg(F.sum("tokens")).first()[0] or 0)
     exponent, norm, least = 1.0, 1.0, 1.0
@@ -127,7 +131,7 @@ def mix_sources(
         placed.where(passes > 0)
         .withColumn("pass", F.explode(F.sequence(F.lit(0), passes - 1)))
         .withColumn("turn", F.xxhash64(F.lit(seed + 2), "pass", "_source", "_block"))
-        .select(*docs.columns, "weight", "pass", "turn", "slot")
+        .select(*kept, *ADDED)
     )
 
 

@@ -19,9 +19,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marquee.llm.words import hash_spans, hash_words, mix, slices, text_bytes
 from marquee.session import materialize
@@ -77,12 +77,13 @@ def _windows(min_words: int, short_words: int):
     return run
 
 
-@F.arrow_udf(StringType())
+@F.arrow_udf(StructType([StructField("text", StringType()), StructField("n_removed", LongType())]))
 def _without_lines(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
-    out = []
+    left, removed = [], []
     for text, first, last in zip(texts, firsts, lasts, strict=True):
         if not text.is_valid or not first.is_valid:
-            out.append(None)
+            left.append(None)
+            removed.append(0)
             continue
         lines = text.as_py().split("\n")
         steps = np.zeros(len(lines) + 1, dtype=np.int64)
@@ -93,16 +94,13 @@ def _without_lines(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Arr
             cut = covered if line.strip() else cut
             if not cut:
                 kept.append(line)
-        out.append("\n".join(kept))
-    return pa.array(out, type=pa.string())
-
-
-def _n_lines(text: Column) -> Column:
-    return F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1, F.lit(0))
+        left.append("\n".join(kept))
+        removed.append(len(lines) - len(kept))
+    return pa.StructArray.from_arrays([pa.array(left, pa.string()), pa.array(removed, pa.int64())], names=["text", "n_removed"])
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 8, short_words: int = 4, common: int = 10) -> DataFrame:
-    """``docs`` without lines that an earlier place already has, with the column ``n_removed``.
+    """``docs`` without lines that an earlier place already has, with the column ``n_removed`` added or replaced.
 
     A line goes if it lies in a run of whole lines with at least
     ``min_words`` words that stands in the same order at an earlier place: in
@@ -142,13 +140,9 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 8, short_words: int
     joined = docs.join(materialize(cuts), F.col("doc_id") == F.col("_doc_id"), "left")
     text = F.when(F.col("_cuts").isNotNull(), F.col("text"))
     joined = joined.withColumn("_left", _without_lines(text, F.col("_cuts.first"), F.col("_cuts.last")))
-    rest = F.when(F.col("_left") != "", _n_lines(F.col("_left"))).otherwise(0)
-    return joined.withColumns(
-        {
-            "n_removed": F.when(F.col("_left").isNull(), 0).otherwise(_n_lines(F.col("text")) - rest).cast("bigint"),
-            "text": F.coalesce("_left", "text"),
-        }
-    ).select(*docs.columns, "n_removed")
+    return joined.withColumns({"n_removed": F.col("_left.n_removed"), "text": F.coalesce("_left.text", "text")}).select(
+        *[name for name in docs.columns if name != "n_removed"], "n_removed"
+    )
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
