@@ -30,10 +30,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without runs of lines that an earlier one has; those that lose all their lines go."""
-    left = remove_repeated_lines(docs).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    named = docs.withColumnRenamed("n_removed", "_n_removed")
+    left = remove_repeated_lines(named).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text")))
-    return left.select(docs.columns)
+    return left.select(named.columns).withColumnRenamed("_n_removed", "n_removed")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
