@@ -47,8 +47,3 @@ def distinct_credits(film_actor: DataFrame) -> DataFrame:
 def distinct_links(film_category: DataFrame) -> DataFrame:
     """Distinct (film_id, category_id) film-genre links."""
     return film_category.select("film_id", "category_id").distinct()
-
-
-def latest_links(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Link rows equal in ``keys`` collapsed to the one with the greatest last_update."""
-    return latest_per_key(df, keys, "last_update")
