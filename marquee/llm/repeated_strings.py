@@ -362,11 +362,13 @@ def remove_repeated_strings(docs: DataFrame, size: int = 200, sample: int = 512)
     anchor = max(size // 6, 1)
     keys = {"_id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), "_print": F.xxhash64("doc_id", "text")}
     texts = docs.select("text", *[column.alias(name) for name, column in keys.items()]).where(F.octet_length("text") >= size)
-    anchors = texts.select("_print", "text").mapInArrow(
-        _anchors(size, anchor, sample), "_print bigint, anchors array<bigint>, shown array<bigint>, suffixes array<binary>"
-    )
-    single = anchors.select("_print", F.explode("anchors").alias("anchor"))
+    schema = "_print bigint, anchors array<bigint>, shown array<bigint>, suffixes array<binary>"
+    whole = texts.select("_print", "text")
+    single = whole.mapInArrow(_anchors(size, anchor, sample), schema).select("_print", F.explode("anchors").alias("anchor"))
     twice = materialize(single.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
+    # The sample looks at one text in eight and at so many more of its anchors.
+    some = min(8, sample)
+    anchors = whole.where(F.pmod("_print", F.lit(some)) == 0).mapInArrow(_anchors(size, anchor, sample // some), schema)
     shown = anchors.select(F.explode(F.arrays_zip("shown", "suffixes")).alias("x")).select(F.col("x.shown").alias("anchor"), "x.suffixes")
     shown = shown.join(twice, "anchor", "left_semi").select("suffixes").distinct()
     n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
