@@ -25,8 +25,6 @@ from marquee.session import materialize
 BUCKETS = 1 << 15
 #: Trigrams overlap and repeat; a long text counts as this many independent ones.
 EFFECTIVE_TRIGRAMS = 60
-#: Languages learned at most, the ones with the most sampled documents.
-MAX_LANGUAGES = 200
 #: Pages' worth of trust in the wider group: all pages for a domain, the domain for a host.
 TRUST = 5.0
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -51,8 +49,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for lang, a, b in zip(part.column("lang").to_pylist(), low, high, strict=True):
                 sums.setdefault(lang, np.zeros(BUCKETS, dtype=np.int64))
                 sums[lang] += np.bincount(found[a:b], minlength=BUCKETS)
-    lists = pa.array(list(sums.values()), pa.list_(pa.int64()))
-    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), lists], names=["lang", "counts"])
+    for lang, counts in sums.items():
+        yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([counts], pa.list_(pa.int64()))], names=["lang", "counts"])
 
 
 def learn_trigrams(docs: DataFrame, max_rows: int = 4000) -> tuple[list[str], np.ndarray]:
@@ -60,10 +58,8 @@ def learn_trigrams(docs: DataFrame, max_rows: int = 4000) -> tuple[list[str], np
     known = docs.where(F.col("lang").isNotNull() & (F.col("lang") != "") & F.col("doc_id").isNotNull())
     sample = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).distinct()
     rows = known.select("doc_id", "lang", "text").join(F.broadcast(sample), "doc_id").select("lang", "text")
-    rows = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).join(rows, "lang")
-    sums: dict[str, np.ndarray] = {}
-    for lang, counts in rows.select("lang", "text").coalesce(8).mapInArrow(_counted, "lang string, counts array<bigint>").toLocalIterator():
-        sums[lang] = sums.get(lang, 0) + np.array(counts)
+    counted = rows.repartition(8, "lang").mapInArrow(_counted, "lang string, counts array<bigint>")
+    sums = {lang: np.array(counts) for lang, counts in counted.toLocalIterator()}
     langs = sorted(sums)
     counts = np.array([sums[lang] for lang in langs]).reshape(len(langs), BUCKETS) + 0.5
     return langs, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
@@ -90,10 +86,16 @@ def _likelihoods(table: np.ndarray):
 
 
 def page_text(html: Column) -> Column:
-    """The readable text of a page: without scripts, styles, navigation, footers, advertisements, comments and tags."""
+    """The readable text of a page: without scripts, styles, navigation, footers, advertisements, comments and tags.
+
+    A comment, script or style that is never closed hides the rest of the page. Other
+    parts are hidden up to their end if none of the same name begins before it. So each
+    character is looked at a few times at most, however broken the markup.
+    """
     hidden = (
-        r"(?is)<!--.*?-->|<(script|style|nav|title|footer|aside)\b[^>]*>.*?</\1\s*>"
-        r"|<div\b[^>]*\bclass=[\"']?(?:ads?|advert\w*|banner)\b[^>]*>.*?</div\s*>|<[^>]*>|&#?\w+;"
+        r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b[^<>]*>.*?(?:</\1\s*>|\z)"
+        r"|<(nav|title|footer|aside)\b[^<>]*>(?:(?!<\2\b).)*?</\2\s*>"
+        r"|<div\b[^<>]*\bclass=[\"']?(?:ads?|advert\w*|banner)\b[^<>]*>(?:(?!<div\b).)*?</div\s*>|<[^<>]*>|&#?\w+;"
     )
     return F.regexp_replace(F.coalesce(html, F.lit("")), hidden, " ")
 
@@ -125,7 +127,7 @@ def identify_languages(pages: DataFrame, langs: list[str], table: np.ndarray) ->
             "string(null) as declared_lang", "string(null) as host",
         )
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]*)", 1))
-    declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
+    declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"(?i)<html\b[^<>]*\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
     rows = pages.select(
         "page_id",
         host.alias("host"),

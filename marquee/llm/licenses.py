@@ -4,6 +4,7 @@
 words that every match must contain. The words of all texts are hashed
 once, and only texts that hold all of a rule's words are searched with its
 pattern, so a text without such words costs no regular expression at all.
+A version may be attached to a word: "lgplv3" counts as "lgpl" here.
 
 Matches may overlap ("GNU General Public License" lies inside "GNU Lesser
 General Public License, version 3"). A match that lies within another one
@@ -33,6 +34,11 @@ COLUMNS = (
 _LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
 
 
+def _spaced(pattern: str) -> re.Pattern:
+    """A rule's pattern with any white space for each blank, and none where the blank is optional."""
+    return re.compile(pattern.replace("[- ]", r"[-\s]").replace(" ?", r"\s*").replace(" ", r"\s+"))
+
+
 class Rule(NamedTuple):
     label: str
     weight: float
@@ -53,7 +59,7 @@ def license_rules() -> tuple[Rule, ...]:
     for line in files(__package__).joinpath("license_rules.txt").read_text(encoding="utf-8").splitlines():
         if line and not line.startswith("#"):
             label, weight, words, pattern = line.split(" | ", 3)
-            rules.append(Rule(label, float(weight), tuple(words.split()), re.compile(pattern.replace(" ", r"\s+"))))
+            rules.append(Rule(label, float(weight), tuple(words.split()), _spaced(pattern)))
     return tuple(rules)
 
 
@@ -73,12 +79,17 @@ def notices(text: str, rules: list[int]) -> list[Notice]:
 
 
 @cache
-def _gate() -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all rule words in order, and which of them each rule needs."""
+def _gate() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all rule words with and without a version, in order; the word each stands for; and which words each rule needs."""
     rules = license_rules()
-    words = sorted({word for rule in rules for word in rule.words}, key=hash_word)
+    words = sorted({word for rule in rules for word in rule.words})
+    versions = ["", *(f"{v}{digit}" for v in ("", "v") for digit in range(10)), *(f"v{a}{b}" for a in range(10) for b in range(10))]
+    forms = {word + version: i for i, word in enumerate(words) for version in versions}
+    forms |= {word: i for i, word in enumerate(words)}
+    hashes = hash_words(pa.array(list(forms))).hashes
+    order = np.argsort(hashes)
     needs = np.array([[word in rule.words for word in words] for rule in rules])
-    return np.array([hash_word(word) for word in words], dtype=np.uint64), needs
+    return hashes[order], np.array(list(forms.values()))[order], needs
 
 
 def _places(hashes: np.ndarray, offsets: np.ndarray, phrase: str) -> np.ndarray:
@@ -96,7 +107,7 @@ def _places(hashes: np.ndarray, offsets: np.ndarray, phrase: str) -> np.ndarray:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rules, (gate, needs) = license_rules(), _gate()
+    rules, (gate, meant, needs) = license_rules(), _gate()
     for batch in batches:
         for part in slices(batch):
             hashes, _, _, offsets = hash_words(part.column("text"), LETTERS)
@@ -108,8 +119,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     base[row].append((at - int(offsets[row]), label))
             place = np.minimum(np.searchsorted(gate, hashes), len(gate) - 1)
             at = np.flatnonzero(gate[place] == hashes)
-            held = np.zeros((rows, len(gate)), dtype=bool)
-            held[np.searchsorted(offsets, at, side="right") - 1, place[at]] = True
+            held = np.zeros((rows, needs.shape[1]), dtype=bool)
+            held[np.searchsorted(offsets, at, side="right") - 1, meant[place[at]]] = True
             out = []
             for row in range(rows):
                 places = [at for at, _ in base[row]]

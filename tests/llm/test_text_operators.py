@@ -2,13 +2,14 @@
 
 import os
 import random
+import time
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.llm.decontamination import find_leaks
-from marquee.llm.languages import identify_languages, learn_trigrams
+from marquee.llm.languages import identify_languages, learn_trigrams, page_text
 from marquee.llm.licenses import license_rules, scan_licenses
 from marquee.llm.mixing import mix_sources
 from marquee.llm.quality import fit_quality, score_quality
@@ -134,6 +135,26 @@ def test_licenses(spark, empty):
     assert len(license_rules()) > 200 and scan_licenses(empty).count() == 0
 
 
+def test_licenses_with_an_attached_version_get_it(spark):
+    names = {"LGPLv3": "lgpl-3.0", "AGPLv3": "agpl-3.0", "LGPL-2.1": "lgpl-2.1", "MPL-2.0": "mpl-2.0", "GPL 3": "gpl-3.0", "MPL v1.1": "mpl-1.1"}
+    names |= {"lgplv": "", "SPDX-License-Identifier:Apache-2.0": "apache-2.0", "SPDX-License-Identifier:\tApache-2.0": "apache-2.0"}
+    rows = [(i, f"Released under {name}.") for i, name in enumerate(names)]
+    found = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i] for i in range(len(names))] == list(names.values())
+
+
+def test_license_rules_find_what_a_search_of_every_rule_finds(spark):
+    random.seed(5)
+    parts = ["GPL", "v2", "version 3", "GNU", "Lesser General Public License,", "LGPLv2.1", "MIT", "license", "BSD", "3-clause", "\n", "Apache", "mpl-2.0"]
+    rows = [(i, " ".join(random.choices(parts, k=random.randint(0, 9)))) for i in range(300)]
+    for row in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        text = rows[row.doc_id][1].translate(LOWER)
+        spans = [(*m.span(), i) for i, rule in enumerate(license_rules()) for m in rule.pattern.finditer(text)]
+        left = [a for a in spans if not any((b[0] <= a[0] and a[1] <= b[1]) and (b[:2] != a[:2] or b[2] < a[2]) for b in spans)]
+        labels = {license_rules()[i].label for *_, i in left} | set(filter(None, row.base_labels.split(",")))
+        assert row.labels == ",".join(sorted(labels)), text
+
+
 def test_benchmark_items_with_other_values_are_leaks_if_consistent(spark, empty):
     item = "A train leaves Boston at 3 pm and travels 120.5 km to Chicago, where Anna waits for 3 hours."
     other = "A train leaves Denver at 7 pm and travels 80 miles to Dallas, where Maria waits for {} days."
@@ -188,3 +209,14 @@ def test_page_language_weighs_all_evidence(spark, empty):
     assert found[100].text_lang is None and found[101].host is None and found[101].lang in langs
     assert identify_languages(frame.limit(0), langs, table).count() == 0
     assert identify_languages(frame, *learn_trigrams(empty)).where("lang is null").count() == len(pages)
+
+
+def test_broken_markup_is_read_in_one_pass(spark):
+    size = 1 << 20
+    pages = [tag * (size // len(tag)) for tag in ("<!-- ", "<nav>", "<", "<script>", "<div class=ad>", "<html ")]
+    pages += ["<nav>menu</nav>text<!-- note -->s &amp; <b>more</b><script>if (a < b) c</script>", f"<title>{'x' * size}</title>left"]
+    frame = spark.createDataFrame(list(enumerate(pages)), "id int, html string")
+    start = time.monotonic()
+    found = {r.id: r.text.split() for r in frame.select("id", page_text(frame.html).alias("text")).collect()}
+    assert time.monotonic() - start < 20
+    assert found[0] == found[1] == found[3] == [] and found[6] == ["text", "s", "more"] and found[7] == ["left"]
