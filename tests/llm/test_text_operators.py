@@ -92,6 +92,15 @@ def test_passages_are_found_behind_documents_with_a_piece_of_them(spark):
     assert found == {(i + 3, i + 2, 60) for i in range(0, 120, 4)}
 
 
+def test_changed_copies_are_found_behind_documents_with_a_piece_of_them(spark):
+    quote = words(77, 60).split()
+    parts = [quote[:45], quote[15:]]  # made-up quotes: two pieces, then copies with one other word each
+    parts += [[*quote[: i % 60], f"other{i}", *quote[i % 60 + 1 :]] for i in range(100) if not 5 <= i % 60 < 55]
+    rows = [(i, f"{words(5000 + i, 70)} {' '.join(part)} {words(6000 + i, 70)}") for i, part in enumerate(parts)]
+    found = {r.doc_id for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found >= set(range(3, len(rows)))
+
+
 def test_passages_with_an_omission_between_them_are_found(spark):
     rows = []
     for i in range(0, 60, 2):  # made-up copies that leave out 55 words between two blocks
