@@ -38,7 +38,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = materialize(
         links.where(a != b).select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high")).distinct()
     )
-    labels = edges.select(F.col("low").alias("node"), F.col("low").alias("component_id")).limit(0)
+    labels = edges.select(F.col("low").alias("node"), F.col("low").alias("component_id"))
+    first = True
     while not edges.isEmpty():
         ends = F.explode(F.array(F.struct("low", "high"), F.struct(F.col("high").alias("low"), F.col("low").alias("high"))))
         parents = (
@@ -47,7 +48,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
             .agg(F.min("end.high").alias("parent"))
             .select("node", F.least("node", "parent").alias("parent"))
         )
-        parents = _flatten(materialize(parents))
+        parents = _flatten(parents)
         roots = parents.withColumnRenamed("parent", "_root")
         edges = materialize(
             edges.join(roots.withColumnRenamed("node", "low"), "low")
@@ -57,9 +58,12 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
             .select(F.least("_low", "_root").alias("low"), F.greatest("_low", "_root").alias("high"))
             .distinct()
         )
-        labels = materialize(
-            labels.join(roots.withColumnRenamed("node", "component_id"), "component_id", "full").select(
-                F.coalesce("node", "component_id").alias("node"), F.coalesce("_root", "component_id").alias("component_id")
+        if first:  # this pass knows every id; later ones only lead its roots on
+            labels, first = parents.withColumnRenamed("parent", "component_id"), False
+        else:
+            labels = materialize(
+                labels.join(roots.withColumnRenamed("node", "component_id"), "component_id", "left").select(
+                    "node", F.coalesce("_root", "component_id").alias("component_id")
+                )
             )
-        )
     return labels
