@@ -150,10 +150,25 @@ def _links_between_blocks(percent: int):
 
 
 def _block_links(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links within large buckets between documents that are still in different groups."""
-    n_blocks = F.ceil(F.col("n_docs") / BLOCK_ROWS).cast("int")
-    block = F.pmod(F.xxhash64("doc_id"), n_blocks).cast("int")
-    placed = apart.withColumns({"block": block, "other": F.explode(F.sequence(F.lit(0), n_blocks - 1))})
+    """Links within large buckets between documents that are still in different groups.
+
+    A bucket's largest group is cut into blocks of its own. Its documents meet
+    only those of other groups, so a group of copies is sent on once, however large it is.
+    """
+    largest = (
+        apart.groupBy("band", "component_id")
+        .agg(F.count(F.lit(1)).alias("n_main"))
+        .groupBy("band")
+        .agg(F.max(F.struct("n_main", F.col("component_id").alias("main"))).alias("largest"))
+        .select("band", "largest.*")
+    )
+    n_main = F.ceil(F.col("n_main") / BLOCK_ROWS).cast("int")
+    n_blocks = n_main + F.ceil((F.col("n_docs") - F.col("n_main")) / BLOCK_ROWS).cast("int")
+    inside = F.col("component_id") == F.col("main")
+    dealt = F.xxhash64("doc_id")
+    block = F.when(inside, F.pmod(dealt, n_main)).otherwise(n_main + F.pmod(dealt, n_blocks - n_main)).cast("int")
+    others = F.sequence(F.when(inside, n_main).otherwise(F.lit(0)), n_blocks - 1)
+    placed = apart.join(largest, "band").withColumns({"block": block, "other": F.explode(others)})
     return (
         placed.withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")})
         .select("band", "one", "two", "block", "doc_id", "component_id")
@@ -217,7 +232,7 @@ def near_duplicates(
 
     firsts = posts.groupBy("band").agg(F.min(F.struct("doc_id", "n_shingles", "common")).alias("first"))
     stars = (
-        posts.join(materialize(firsts), "band")
+        posts.join(firsts, "band")
         .where(F.col("doc_id") > F.col("first.doc_id"))
         .select(F.col("first.doc_id").alias("low"), F.col("doc_id").alias("high"), "n_shingles", "common", "first")
         .where(possible("n_shingles", "common", "first.n_shingles", "first.common"))
@@ -238,7 +253,7 @@ def near_duplicates(
         .where("one < two")
         .select("band", "n_docs")
     )
-    mixed = materialize(labelled.join(materialize(mixed), "band"))
+    mixed = materialize(labelled.join(mixed, "band"))
     apart = mixed.where(F.col("n_docs") < LARGE_BUCKET).drop("n_docs")
     other = apart.select("band", *[F.col(c).alias(f"other_{c}") for c in apart.columns if c != "band"])
     rest = (
@@ -252,12 +267,11 @@ def near_duplicates(
     large = _block_links(mixed.where(F.col("n_docs") >= LARGE_BUCKET), sets, percent)
     more = materialize(_confirmed(materialize(rest), sets, percent).unionByName(large))
     if not more.isEmpty():
-        groups = connected_components(links.unionByName(more), "low", "high")
+        known = groups.select(F.col("component_id").alias("low"), F.col("node").alias("high"))
+        groups = connected_components(known.unionByName(more), "low", "high")
 
-    merged = materialize(
-        classes.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
-            "set_a", "set_b", "n_shingles", F.coalesce("component_id", "rep").alias("component_id")
-        )
+    merged = classes.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
+        "set_a", "set_b", "n_shingles", F.coalesce("component_id", "rep").alias("component_id")
     )
     return (
         signed.drop("bands")
