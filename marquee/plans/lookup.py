@@ -25,6 +25,9 @@ def similar_keys(typed: DataFrame, titles: DataFrame, max_edits: int) -> DataFra
     edits are allowed, so one piece stands unchanged in any text that close to it, moved
     by no more than the edits. The join looks pieces up by title length, number and
     text; only pairs with a common piece are compared letter by letter.
+
+    A text has dozens of pieces to look up, which Spark's size estimate does not see.
+    So both sides are sorted and merged, as a copy of one for every machine could be too large.
     """
     pieces = max_edits + 1
     number = F.explode(F.sequence(F.lit(0), F.lit(max_edits))).alias("number")
@@ -33,17 +36,19 @@ def similar_keys(typed: DataFrame, titles: DataFrame, max_edits: int) -> DataFra
         "title", "length", "number", F.substring("title", (start + 1).cast("int"), size.cast("int")).alias("piece")
     )
     n = F.length("typed")
+    # Few bytes become many rows, so the number of tasks is fixed instead of left to the size of the input.
+    parts = int(typed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lengths = F.explode(F.sequence(F.greatest(n - max_edits, F.lit(0)), n + max_edits)).alias("length")
     moved = F.col("start") + F.col("move")
     sought = (
-        typed.select("typed", lengths)
+        typed.repartition(parts, "typed")
+        .select("typed", lengths)
         .select("typed", "length", number)
         .select("typed", "length", "number", start.alias("start"), size.alias("size"), F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits))).alias("move"))
         .where((moved >= 0) & (moved + F.col("size") <= n))
         .select("typed", "length", "number", F.substring("typed", (moved + 1).cast("int"), F.col("size").cast("int")).alias("piece"))
-        .distinct()
     )
-    pairs = indexed.join(sought, ["length", "number", "piece"]).select("typed", "title").distinct()
+    pairs = indexed.join(sought.hint("merge"), ["length", "number", "piece"]).select("typed", "title").distinct()
     return pairs.withColumn("edits", F.levenshtein("typed", "title", max_edits)).where("edits >= 0")
 
 
@@ -63,4 +68,4 @@ def fuzzy_title_lookup(t: RentalTables, titles: DataFrame | Sequence[str | None]
     copies = t.inventory.where(F.col("store_id") == store_id).groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"))
     films = t.film.select("film_id", F.col("title").alias("_stored"), title_key("title").alias("title")).join(copies, "film_id")
     close = similar_keys(asked.select("typed").distinct(), films.select("title").distinct(), max_edits)
-    return asked.join(close, "typed").join(films, "title").select("typed_title", "film_id", F.col("_stored").alias("title"), "edits", "copies")
+    return asked.join(close.hint("merge"), "typed").join(films.hint("merge"), "title").select("typed_title", "film_id", F.col("_stored").alias("title"), "edits", "copies")

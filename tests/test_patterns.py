@@ -142,3 +142,10 @@ def test_fuzzy_titles_equal_comparing_all(spark):
                 if n and edits <= most:
                     want.add((text, film_id, title, edits, n))
         assert len(found) == len(want) and {tuple(r) for r in found} == want
+
+
+def test_pieces_of_titles_are_never_copied_to_every_task(spark):
+    texts = spark.range(50).select(F.concat(F.lit("TITLE "), "id").alias("title"))
+    found = lookup.similar_keys(texts.withColumnRenamed("title", "typed"), texts, 2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
