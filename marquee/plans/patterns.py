@@ -6,10 +6,10 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.pairs import shared_counts
 from marquee.plans.common import genre_links, loans_with_copy, report
 from marquee.session import materialize
 from marquee.sources.tables import RentalTables
@@ -28,20 +28,30 @@ def film_bundles(t: RentalTables, min_customers: int = 20) -> DataFrame:
     """Sets of three or more films of which at least ``min_customers`` customers have rented every one.
 
     All such sets are found, also those inside larger ones, with their exact
-    number of customers. Films too few customers rented are dropped first; Spark then grows prefix
-    trees of the others, one group of films per task.
+    number of customers. Sets grow by one film at a time, in ascending order. A
+    customer's row for a set lists which of their later films may follow: only
+    those that make a set that enough customers rented. So there are as many rows as
+    customers rented frequent sets, and no task holds all customers of a film.
     """
-    rented = _customer_loans(t).select("customer_id", "film_id").distinct()
+    rented = materialize(_customer_loans(t).select("customer_id", "film_id").distinct())
     popular = rented.groupBy("film_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_customers)
-    baskets = materialize(
-        rented.join(popular, "film_id", "left_semi").groupBy("customer_id").agg(F.collect_list("film_id").alias("films")).where(F.size("films") > 2)
-    )
-    customers = baskets.count()
-    if customers < max(min_customers, 1):
-        return t.spark.createDataFrame([], "films array<bigint>, customers bigint")
-    # Half a customer less, so that rounding cannot raise the threshold to the next whole number.
-    found = FPGrowth(itemsCol="films", minSupport=(min_customers - 0.5) / customers).fit(baskets).freqItemsets
-    return found.where(F.size("items") > 2).select(F.sort_array("items").alias("films"), F.col("freq").alias("customers"))
+    rented = materialize(rented.join(popular, "film_id", "left_semi"))
+    pairs = shared_counts(rented, "customer_id", "film_id").where(F.col("shared") >= min_customers)
+    frequent = pairs.select(F.array(F.least("member_1", "member_2")).alias("films"), F.greatest("member_1", "member_2").alias("next"))
+    baskets = rented.groupBy("customer_id").agg(F.sort_array(F.collect_list("film_id")).alias("more"))
+    held = rented.join(baskets, "customer_id").select("customer_id", F.array("film_id").alias("films"), "more")
+    bundles = t.spark.createDataFrame([], "films array<bigint>, customers bigint")
+    while True:
+        follow = frequent.groupBy("films").agg(F.collect_list("next").alias("_follow"))
+        grown = held.join(follow, "films").select("customer_id", "films", F.array_intersect("more", "_follow").alias("more"))
+        grown = grown.select("customer_id", "films", "more", F.explode("more").alias("_film"))
+        later = F.filter("more", lambda film: film > F.col("_film"))
+        held = materialize(grown.select("customer_id", F.array_append("films", F.col("_film")).alias("films"), later.alias("more")).where(F.size("more") > 0))
+        counts = held.select("films", F.explode("more").alias("next")).groupBy("films", "next").agg(F.count(F.lit(1)).alias("customers"))
+        frequent = materialize(counts.where(F.col("customers") >= min_customers))
+        if frequent.isEmpty():
+            return bundles
+        bundles = bundles.unionByName(frequent.select(F.array_append("films", F.col("next")).alias("films"), "customers"))
 
 
 @report
