@@ -28,6 +28,8 @@ from marquee.sources.tables import RentalTables
 HOUSE_ACCOUNT = 1
 # Relative standard deviation asked of HyperLogLog++; its error bound at 3 sigma stays under 5%.
 DISTINCT_RSD = 0.01
+#: A sketch takes about 13 KB, so these take about 50 MB.
+SKETCHES_PER_TASK = 4096
 
 
 def _rows_with_copy(t: RentalTables) -> DataFrame:
@@ -40,10 +42,19 @@ def _rows_with_copy(t: RentalTables) -> DataFrame:
     )
 
 
+def _sketched_apart(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """``rows`` dealt by ``key`` to enough tasks that the sketches of each fit into memory, if ``groups`` holds all keys.
+
+    Otherwise every task that reads rows would hold a sketch for nearly every key.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(parts, groups.distinct().count() // SKETCHES_PER_TASK + 1), key)
+
+
 @report
 def approx_distinct_renters_per_film(t: RentalTables) -> DataFrame:
     """Estimated distinct customers per film (HyperLogLog++)."""
-    return _rows_with_copy(t).groupBy("film_id").agg(
+    return _sketched_apart(_rows_with_copy(t), t.inventory.select("film_id"), "film_id").groupBy("film_id").agg(
         F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("bigint").alias("renters_estimate")
     )
 

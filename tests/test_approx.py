@@ -128,3 +128,10 @@ def test_pair_similarity_recall_and_precision(spark, sf001, threshold):
     strong = [p for p, j in truth.items() if j >= threshold + 0.1]
     if strong:
         assert sum(p in got for p in strong) >= 0.9 * len(strong)
+
+
+def test_sketches_of_many_films_are_dealt_to_more_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(approx, "SKETCHES_PER_TASK", 10, raising=False)
+    found = approx.approx_distinct_renters_per_film(spark, sf001)
+    films = spark.read.parquet(f"{sf001}/inventory.parquet").select("film_id").distinct().count()
+    assert found.rdd.getNumPartitions() == films // 10 + 1 > 8
