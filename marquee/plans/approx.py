@@ -13,8 +13,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.calendar import month_of
@@ -30,6 +33,7 @@ HOUSE_ACCOUNT = 1
 DISTINCT_RSD = 0.01
 #: A sketch takes about 13 KB, so these take about 50 MB.
 SKETCHES_PER_TASK = 4096
+XXHASH_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
 
 def _rows_with_copy(t: RentalTables) -> DataFrame:
@@ -110,17 +114,35 @@ def sample_rentals_by_store(t: RentalTables, fraction: float = 0.01, seed: int =
     )
 
 
-def minhash_signatures(edges: DataFrame, member: str, item: str, num_hashes: int) -> DataFrame:
-    """(member, h, value): per member and hash function h the least hash of its items.
+def _hashed(items: np.ndarray, number: int) -> np.ndarray:
+    """The items, hashes themselves, under hash function ``number``: its xxHash seeded with the item."""
+    values = items + np.uint64(XXHASH_PRIMES[4] + 4) ^ np.uint64(number * XXHASH_PRIMES[0] % (1 << 64))
+    values = (values << np.uint64(23) | values >> np.uint64(41)) * np.uint64(XXHASH_PRIMES[1]) + np.uint64(XXHASH_PRIMES[2])
+    values = (values ^ values >> np.uint64(33)) * np.uint64(XXHASH_PRIMES[1])
+    values = (values ^ values >> np.uint64(29)) * np.uint64(XXHASH_PRIMES[2])
+    return values ^ values >> np.uint64(32)
 
-    Edges are first placed by member, so the many (member, h) rows of one
-    member are reduced to their minima inside one task and the aggregation
-    needs no further shuffle.
-    """
-    hashes = F.explode(F.sequence(F.lit(0), F.lit(num_hashes - 1))).alias("h")
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with_h = edges.repartition(parts, member).select(member, item, hashes)
-    return with_h.groupBy(member, "h").agg(F.min(F.xxhash64(F.col(item), F.col("h"))).alias("value"))
+
+def _buckets(bands: int, rows_per_band: int):
+    """Per set and band a bucket: the same for two sets whose least hashes agree under all hash functions of the band."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            sets = batch.column("items")
+            items = sets.flatten().to_numpy().view(np.uint64)
+            sizes = sets.value_lengths().to_numpy()
+            begins = np.cumsum(sizes) - sizes
+            for band in range(bands):
+                bucket = np.full(len(sizes), band, dtype=np.uint64)
+                for number in range(band * rows_per_band, (band + 1) * rows_per_band):
+                    least = np.minimum.reduceat(_hashed(items, number).view(np.int64), begins)
+                    bucket = _hashed(bucket ^ least.view(np.uint64), number)
+                columns = [batch.column("customer_id"), pa.array(sizes, pa.int32()), pa.array(bucket.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, names=["customer_id", "size", "bucket"])
+
+    return run
 
 
 def banding_for(threshold: float, margin: float = 0.1, miss: float = 0.001, max_bands: int = 128) -> tuple[int, int]:
@@ -165,20 +187,18 @@ def approx_customer_pair_similarity(
         .select("customer_id", "film_id")
         .distinct()
     )
-    sets = edges.groupBy("customer_id").agg(F.array_sort(F.collect_list("film_id")).alias("films")).where(
-        F.size("films") >= min_films
-    )
-    edges = materialize(edges.join(sets.select("customer_id"), "customer_id", "left_semi"))
     sets = edges.groupBy("customer_id").agg(F.array_sort(F.collect_list("film_id")).alias("films"))
-    sig = minhash_signatures(edges, "customer_id", "film_id", bands * rows_per_band)
-    band_keys = (
-        sig.withColumn("band", (F.col("h") / F.lit(rows_per_band)).cast("int"))
-        .groupBy("customer_id", "band")
-        .agg(F.xxhash64(F.array_sort(F.collect_list(F.struct("h", "value")))).alias("bucket"))
-        .select("customer_id", F.concat_ws(":", "band", "bucket").alias("bucket"))
-    )
+    sets = materialize(sets.where(F.size("films") >= max(min_films, 1)))
+    items = sets.select("customer_id", F.transform("films", lambda film: F.xxhash64(film)).alias("items"))
+    buckets = items.mapInArrow(_buckets(bands, rows_per_band), "customer_id bigint, size int, bucket bigint")
+    # Most buckets hold one customer; only the others are paired.
+    buckets = buckets.withColumn("_members", F.count(F.lit(1)).over(Window.partitionBy("bucket")))
+    buckets = materialize(buckets.where("_members > 1").drop("_members"))
+    # Two sets are at most as similar as their sizes.
+    alike = F.least("size_1", "size_2") / F.greatest("size_1", "size_2") >= F.lit(float(threshold))
     candidates = (
-        member_pairs(band_keys, "bucket", "customer_id")
+        member_pairs(buckets, "bucket", "customer_id", left_cols=["size"])
+        .where(alike)
         .select(F.col("member_1").alias("customer_id_1"), F.col("member_2").alias("customer_id_2"))
         .distinct()
     )

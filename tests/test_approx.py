@@ -2,7 +2,9 @@
 
 import math
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import oracle
 from marquee.plans import approx
@@ -135,3 +137,20 @@ def test_sketches_of_many_films_are_dealt_to_more_tasks(spark, sf001, monkeypatc
     found = approx.approx_distinct_renters_per_film(spark, sf001)
     films = spark.read.parquet(f"{sf001}/inventory.parquet").select("film_id").distinct().count()
     assert found.rdd.getNumPartitions() == films // 10 + 1 > 8
+
+
+def test_buckets_agree_where_the_least_hashes_of_a_band_do(spark):
+    sets = [(1, [3, 5, 8, 9]), (2, [3, 5, 8, 9]), (3, [3, 5, 8, 10]), (4, [7])]
+    df = spark.createDataFrame(sets, "customer_id long, films array<long>")
+    number = F.explode(F.sequence(F.lit(0), F.lit(39))).alias("number")
+    hashes = df.select("customer_id", F.explode("films").alias("film"), number)
+    rows = hashes.groupBy("customer_id", "number").agg(F.min(F.xxhash64("film", "number")).alias("least")).collect()
+    least = {(r.customer_id, r.number): r.least for r in rows}
+    items = df.select("customer_id", F.transform("films", lambda x: F.xxhash64(x)).alias("items")).toArrow()
+    found = pa.Table.from_batches(approx._buckets(20, 2)(iter(items.combine_chunks().to_batches()))).to_pylist()
+    buckets = {c: [r["bucket"] for r in found if r["customer_id"] == c] for c, _ in sets}
+    assert buckets[1] == buckets[2]
+    for a, b in [(1, 3), (1, 4), (3, 4)]:
+        same = [all(least[a, n] == least[b, n] for n in (2 * i, 2 * i + 1)) for i in range(20)]
+        assert [x == y for x, y in zip(buckets[a], buckets[b], strict=True)] == same
+    assert any(x == y for x, y in zip(buckets[1], buckets[3], strict=True))
