@@ -6,6 +6,7 @@ import random
 import pytest
 
 from marquee.operators import pairs
+from marquee.plans import cooccurrence
 
 
 @pytest.mark.parametrize("block", [2048, 3])
@@ -28,3 +29,9 @@ def test_pairs_are_counted_without_sending_each(spark):
     plan = pairs.shared_counts(edges, "g", "m")._jdf.queryExecution().executedPlan().toString()
     top = plan[: plan.index("Exchange")]
     assert "Generate posexplode" in top and top.count("HashAggregate") == 2
+
+
+def test_similar_films_are_ranked_where_they_are_counted(spark, sf001):
+    plan = cooccurrence.film_similarity(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    last = plan[: plan.index("Exchange")]
+    assert "Window" in last and "Generate posexplode" in last and "Join" not in last
