@@ -143,23 +143,23 @@ def referential_integrity_audit(t: RentalTables) -> DataFrame:
 
 @report
 def table_profile(t: RentalTables) -> DataFrame:
-    """Per column of each raw table: rows, nulls, blank texts and distinct non-null values, all counted exactly."""
+    """Per column of each raw table: rows, nulls, blank texts and distinct non-null values, all counted exactly.
+
+    Each column is counted on its own, so a task holds the different values
+    of one column at a time and not those of all columns of its rows.
+    """
     parts = []
     for name in TABLE_NAMES:
-        df = t.table(name)
-        counts, columns = [F.count(F.lit(1)).alias("rows")], []
-        for i, field in enumerate(df.schema.fields):
-            c = F.col(field.name)
-            blank = F.count_if(c.rlike(r"^\s*$")) if field.dataType == StringType() else F.lit(0)
-            counts += [F.count_if(c.isNull()).alias(f"nulls_{i}"), blank.alias(f"blanks_{i}"), F.count_distinct(c).alias(f"distinct_{i}")]
+        df, columns = t.table(name), []
+        for field in df.schema.fields:
+            values = df.groupBy(F.col(field.name).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+            blank = F.col("_v").rlike(r"^\s*$") if field.dataType == StringType() else F.lit(False)
+            counts = {"rows": F.lit(True), "nulls": F.col("_v").isNull(), "blanks": blank}
             columns.append(
-                F.struct(
-                    F.lit(field.name.lower()).alias("column_name"),
-                    F.col("rows"),
-                    F.col(f"nulls_{i}").alias("nulls"),
-                    F.col(f"blanks_{i}").cast("bigint").alias("blanks"),
-                    F.col(f"distinct_{i}").alias("distinct_values"),
-                )
+                values.agg(
+                    *[F.coalesce(F.sum(F.when(rows, F.col("_n"))), F.lit(0)).cast("bigint").alias(c) for c, rows in counts.items()],
+                    F.count("_v").alias("distinct_values"),
+                ).select(F.lit(name).alias("table_name"), F.lit(field.name.lower()).alias("column_name"), *counts, "distinct_values")
             )
-        parts.append(df.agg(*counts).select(F.lit(name).alias("table_name"), F.inline(F.array(*columns))))
+        parts.append(functools.reduce(DataFrame.unionByName, columns))
     return functools.reduce(DataFrame.unionByName, parts)

@@ -19,3 +19,8 @@ def test_profile_matches_plain_counts(spark, data_root, which):
         blanks = f"count(*) FILTER (WHERE regexp_matches({column}, '^\\s*$'))" if text else "0"
         sql = f"SELECT count(*), count(*) - count({column}), {blanks}, count(DISTINCT {column}) FROM '{folder}/{table}.parquet'"
         assert duckdb.sql(sql).fetchall() == [counts], (table, column)
+
+
+def test_no_task_keeps_the_values_of_several_columns(spark, sf001):
+    plan = quality.table_profile(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
