@@ -92,6 +92,16 @@ def test_passages_are_found_behind_documents_with_a_piece_of_them(spark):
     assert found == {(i + 3, i + 2, 60) for i in range(0, 120, 4)}
 
 
+def test_every_exact_copy_is_found_among_many_pieces_of_it(spark):
+    quote, rows = words(88, 60).split(), []
+    for i in range(90):  # made-up quotes: every third document has all 60 words, the others 45 of them
+        part = quote if i % 3 == 2 else quote[i % 16 : i % 16 + 45]
+        rows.append((i, f"{words(7000 + i, 70)} {' '.join(part)} {words(8000 + i, 70)}"))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("similarity = 1 and n_words = 60").collect()
+    assert {r.doc_id for r in found} == set(range(5, 90, 3))
+    assert all(r.first_word == r.source_first_word == 70 and r.source_doc_id % 3 == 2 for r in found)
+
+
 def test_changed_copies_are_found_behind_documents_with_a_piece_of_them(spark):
     quote = words(77, 60).split()
     parts = [quote[:45], quote[15:]]  # made-up quotes: two pieces, then copies with one other word each
