@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.calendar import hour_of, wall_clock
-from marquee.operators.arrivals import append, follow, followed, matching, newest_rows, prepare, stored
+from marquee.operators.arrivals import append, follow, followed, newest_rows, prepare, stored
 from marquee.operators.versions import latest_per_key
 from marquee.session import materialize
 from marquee.sources.schemas import SCHEMAS
@@ -233,13 +233,14 @@ def start_overdue_alerts(
         now = max((x for x in (before, incoming.agg(F.max("last_update")).first()[0]) if x is not None), default=None)
         if now is None:
             return
-        older = matching(incoming, known, "rental_id")
-        changed = latest_per_key(older.unionByName(incoming), "rental_id", "last_update")
+        changed = incoming
         if before is not None:
+            # The stored rows are dealt out once for both kinds of loans to judge.
+            both = known.withColumn("_new", F.lit(False)).unionByName(incoming.withColumn("_new", F.lit(True)))
+            both = both.withColumn("_new", F.max("_new").over(Window.partitionBy("rental_id")))
             late = F.col("return_date").isNull() | (F.col("return_date") > F.col("due_date"))
             passes = late & (F.col("due_date") >= wall_clock(before)) & (F.col("due_date") < wall_clock(now))
-            passing = latest_per_key(matching(known.where(passes), known, "rental_id"), "rental_id", "last_update").where(passes)
-            changed = changed.unionByName(passing.join(incoming, "rental_id", "left_anti"))
+            changed = latest_per_key(both, "rental_id", "last_update").where(F.col("_new") | passes).drop("_new")
         append(target, number, row=incoming, alert=_verdicts(changed, now))
 
     return _writer(rentals, checkpoint, trigger, "overdue_alerts").foreachBatch(apply).start()
