@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.pairs import shared_counts
+from marquee.operators.pairs import frequent_pairs
 from marquee.plans.common import genre_links, loans_with_copy, report
 from marquee.session import materialize
 from marquee.sources.tables import RentalTables
@@ -36,7 +36,7 @@ def film_bundles(t: RentalTables, min_customers: int = 20) -> DataFrame:
     rented = materialize(_customer_loans(t).select("customer_id", "film_id").distinct())
     popular = rented.groupBy("film_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_customers)
     rented = materialize(rented.join(popular, "film_id", "left_semi"))
-    pairs = shared_counts(rented, "customer_id", "film_id").where(F.col("shared") >= min_customers)
+    pairs = frequent_pairs(rented, "customer_id", "film_id", min_customers)
     frequent = pairs.select(F.array(F.least("member_1", "member_2")).alias("films"), F.greatest("member_1", "member_2").alias("next"))
     baskets = rented.groupBy("customer_id").agg(F.sort_array(F.collect_list("film_id")).alias("more"))
     held = rented.join(baskets, "customer_id").select("customer_id", F.array("film_id").alias("films"), "more")

@@ -31,6 +31,29 @@ def test_pairs_are_counted_without_sending_each(spark):
     assert "Generate posexplode" in top and top.count("HashAggregate") == 2
 
 
+@pytest.mark.parametrize("block", [2048, 3])
+@pytest.mark.parametrize("batch", ["10000", "2"])
+def test_frequent_pairs_equal_trying_all_pairs(spark, monkeypatch, block, batch):
+    monkeypatch.setattr(pairs, "DEFAULT_BLOCK", block)
+    rng = random.Random(5)
+    edges = {(rng.randint(1, 12), rng.randint(-4, 9)) for _ in range(90)} | {(g, 1) for g in range(1, 13)}
+    groups = {m: {g for g, x in edges if x == m} for _, m in edges}
+    want = {(a, b): len(groups[a] & groups[b]) for a, b in itertools.combinations(sorted(groups), 2) if len(groups[a] & groups[b]) >= 3}
+    df = spark.createDataFrame(sorted(edges), "g long, m long")
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        found = pairs.frequent_pairs(df, "g", "m", 3).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
+    assert len(found) == len(want) and {tuple(sorted((r.member_1, r.member_2))): r.shared for r in found} == want
+
+
+def test_customer_pairs_become_rows_only_when_frequent(spark, sf001):
+    plan = cooccurrence.customer_pairs(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "posexplode" not in plan
+
+
 def test_similar_films_are_ranked_where_they_are_counted(spark, sf001):
     plan = cooccurrence.film_similarity(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     last = plan[: plan.index("Exchange")]
