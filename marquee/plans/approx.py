@@ -12,12 +12,13 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.calendar import month_of
@@ -33,6 +34,10 @@ HOUSE_ACCOUNT = 1
 DISTINCT_RSD = 0.01
 #: A sketch takes about 13 KB, so these take about 50 MB.
 SKETCHES_PER_TASK = 4096
+#: So many films are hashed at once, 256 KB.
+ITEMS_AT_ONCE = 32_768
+#: So many buckets are compared by one task, about 40 MB.
+BUCKETS_PER_TASK = 2_000_000
 XXHASH_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
 
@@ -116,11 +121,18 @@ def sample_rentals_by_store(t: RentalTables, fraction: float = 0.01, seed: int =
 
 def _hashed(items: np.ndarray, number: int) -> np.ndarray:
     """The items, hashes themselves, under hash function ``number``: its xxHash seeded with the item."""
-    values = items + np.uint64(XXHASH_PRIMES[4] + 4) ^ np.uint64(number * XXHASH_PRIMES[0] % (1 << 64))
-    values = (values << np.uint64(23) | values >> np.uint64(41)) * np.uint64(XXHASH_PRIMES[1]) + np.uint64(XXHASH_PRIMES[2])
-    values = (values ^ values >> np.uint64(33)) * np.uint64(XXHASH_PRIMES[1])
-    values = (values ^ values >> np.uint64(29)) * np.uint64(XXHASH_PRIMES[2])
-    return values ^ values >> np.uint64(32)
+    values = items + np.uint64(XXHASH_PRIMES[4] + 4)
+    values ^= np.uint64(number * XXHASH_PRIMES[0] % (1 << 64))
+    high = values >> np.uint64(41)
+    values <<= np.uint64(23)
+    values |= high
+    values *= np.uint64(XXHASH_PRIMES[1])
+    values += np.uint64(XXHASH_PRIMES[2])
+    for shift, prime in ((33, 1), (29, 2)):
+        values ^= np.right_shift(values, np.uint64(shift), out=high)
+        values *= np.uint64(XXHASH_PRIMES[prime])
+    values ^= np.right_shift(values, np.uint64(32), out=high)
+    return values
 
 
 def _buckets(bands: int, rows_per_band: int):
@@ -133,18 +145,56 @@ def _buckets(bands: int, rows_per_band: int):
             sets = batch.column("items")
             items = sets.flatten().to_numpy().view(np.uint64)
             sizes = sets.value_lengths().to_numpy()
-            begins = np.cumsum(sizes) - sizes
-            for band in range(bands):
-                bucket = np.full(len(sizes), band, dtype=np.uint64)
-                for number in range(band * rows_per_band, (band + 1) * rows_per_band):
-                    least = np.minimum.reduceat(_hashed(items, number).view(np.int64), begins)
-                    bucket = _hashed(bucket ^ least.view(np.uint64), number)
+            ends = np.cumsum(sizes)
+            buckets = np.empty((bands, len(sizes)), dtype=np.uint64)
+            # Few sets at a time, so that their hashes stay in the processor's cache.
+            cuts = [0, *(np.flatnonzero(np.diff(ends // ITEMS_AT_ONCE)) + 1).tolist(), len(sizes)]
+            for first, last in itertools.pairwise(cuts):
+                start = ends[first] - sizes[first]
+                some, begins = items[start : ends[last - 1]], ends[first:last] - sizes[first:last] - start
+                for band in range(bands):
+                    bucket = np.full(last - first, band, dtype=np.uint64)
+                    for number in range(band * rows_per_band, (band + 1) * rows_per_band):
+                        least = np.minimum.reduceat(_hashed(some, number).view(np.int64), begins)
+                        bucket = _hashed(bucket ^ least.view(np.uint64), number)
+                    buckets[band, first:last] = bucket
+            for bucket in buckets:
                 columns = [batch.column("customer_id"), pa.array(sizes, pa.int32()), pa.array(bucket.view(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, names=["customer_id", "size", "bucket"])
 
     return run
 
 
+def _dealt_buckets(bands: int, rows_per_band: int, parts: int):
+    """The rows of ``_buckets`` as arrays, one row for each of ``parts``, to which buckets are dealt."""
+    buckets = _buckets(bands, rows_per_band)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches(buckets(iter([batch])))
+            part = (rows["bucket"].to_numpy().view(np.uint64) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+            order = np.argsort(part, kind="stable")
+            offsets = pa.array(np.searchsorted(part[order], np.arange(parts + 1)), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(column.to_numpy()[order])) for column in rows.columns]
+            yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), *lists], names=["part", *rows.column_names])
+
+    return run
+
+
+def _in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per set and bucket, for buckets that hold several sets; all sets of a bucket are in one task."""
+    names = ["customer_id", "size", "bucket"]
+    dealt = [[batch.column(name).flatten().to_numpy() for name in names] for batch in batches if batch.num_rows]
+    if not dealt:
+        return
+    columns = [np.concatenate(column) for column in zip(*dealt, strict=True)]
+    _, at, members = np.unique(columns[2], return_inverse=True, return_counts=True)
+    kept = members[at] > 1
+    yield pa.RecordBatch.from_arrays([pa.array(column[kept]) for column in columns], names=names)
+
+
 def banding_for(threshold: float, margin: float = 0.1, miss: float = 0.001, max_bands: int = 128) -> tuple[int, int]:
     """(bands, rows per band) so that a pair with similarity ``threshold + margin`` is missed with chance <= ``miss``.
 
@@ -190,10 +240,11 @@ def approx_customer_pair_similarity(
     sets = edges.groupBy("customer_id").agg(F.array_sort(F.collect_list("film_id")).alias("films"))
     sets = materialize(sets.where(F.size("films") >= max(min_films, 1)))
     items = sets.select("customer_id", F.transform("films", lambda film: F.xxhash64(film)).alias("items"))
-    buckets = items.mapInArrow(_buckets(bands, rows_per_band), "customer_id bigint, size int, bucket bigint")
+    parts = sets.count() * bands // BUCKETS_PER_TASK + 1
+    lists = "part int, customer_id array<bigint>, size array<int>, bucket array<bigint>"
+    dealt = items.mapInArrow(_dealt_buckets(bands, rows_per_band, parts), lists).repartitionById(parts, "part")
     # Most buckets hold one customer; only the others are paired.
-    buckets = buckets.withColumn("_members", F.count(F.lit(1)).over(Window.partitionBy("bucket")))
-    buckets = materialize(buckets.where("_members > 1").drop("_members"))
+    buckets = materialize(dealt.select("customer_id", "size", "bucket").mapInArrow(_in_company, "customer_id bigint, size int, bucket bigint"))
     # Two sets are at most as similar as their sizes.
     alike = F.least("size_1", "size_2") / F.greatest("size_1", "size_2") >= F.lit(float(threshold))
     candidates = (

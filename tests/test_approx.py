@@ -154,3 +154,20 @@ def test_buckets_agree_where_the_least_hashes_of_a_band_do(spark):
         same = [all(least[a, n] == least[b, n] for n in (2 * i, 2 * i + 1)) for i in range(20)]
         assert [x == y for x, y in zip(buckets[a], buckets[b], strict=True)] == same
     assert any(x == y for x, y in zip(buckets[1], buckets[3], strict=True))
+
+
+def test_buckets_are_sent_as_one_row_per_part():
+    sets = pa.RecordBatch.from_pydict({"customer_id": [1, 2, 3], "items": [[3, 5, 8], [3, 5, 8], [7]]})
+    dealt = list(approx._dealt_buckets(20, 2, 100)(iter([sets])))
+    assert sum(batch.num_rows for batch in dealt) == 100
+    rows = [row for batch in approx._in_company(iter(dealt)) for row in batch.to_pylist()]
+    assert len(rows) == 40 and {(r["customer_id"], r["size"]) for r in rows} == {(1, 3), (2, 3)}
+
+
+def test_customers_meet_also_when_buckets_are_dealt_to_many_tasks(spark, sf001, monkeypatch):
+    def found():
+        return sorted(map(tuple, approx.approx_customer_pair_similarity(spark, sf001, threshold=0.2, min_films=1).collect()))
+
+    want = found()
+    monkeypatch.setattr(approx, "BUCKETS_PER_TASK", 3000)
+    assert want and found() == want
