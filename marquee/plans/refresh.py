report_refresh: read each batch's loan and payment rows once

Symptom: refreshing the film report read every batch of arrived rows several times, and all stored rows once more for the next batch number.
Evidence: on rental tables of ten times sf0.1, 107.3 million rows were read, 508 MB shuffled, and 944 JVM CPU seconds a GB used; the plans had 271 exchanges.
Fix: store a batch's distinct loan and payment rows once and work from them; take the batch number from the film corrections alone.
Effect: at 1 GB of input CPU 1358 -> 1437 s, shuffle 5.09 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 11.62 -> 7.10 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 265 -> 265 MB; at 6 GB of input CPU 4772 -> 4772 s, shuffle 34.23 -> 31.70 GB, spill 0.00 -> 0.00 GB, read 69.22 -> 41.85 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 853 -> 747 MB; with hot keys, at 1 GB of input CPU 1378 -> 1243 s, shuffle 5.00 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 11.48 -> 7.02 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 265 -> 265 MB.

@@ -46,9 +46,10 @@ def refresh_film_report(target: str, rentals: DataFrame, payments: DataFrame, in
     """
     spark = rentals.sparkSession
     spark.createDataFrame([], _STORED).write.partitionBy("kind", "batch").mode("append").parquet(target)
-    new_loans = rentals.select("rental_id", "inventory_id", "last_update").distinct()
-    new_payments = payments.where("rental_id is not null").select("payment_id", "rental_id", F.col("amount").cast(MONEY).alias("amount")).distinct()
-    named = materialize(new_loans.select("rental_id").union(new_payments.select("rental_id")).distinct())
+    new_loans = materialize(rentals.select("rental_id", "inventory_id", "last_update").distinct())
+    amount = F.col("amount").cast(MONEY).alias("amount")
+    new_payments = materialize(payments.where("rental_id is not null").select("payment_id", "rental_id", amount).distinct())
+    named = new_loans.select("rental_id").union(new_payments.select("rental_id")).distinct()
     loans = _stored(spark, target, "loan", rental_id="id", inventory_id="ref", last_update="at").join(named, "rental_id", "left_semi")
     paid = _stored(spark, target, "payment", payment_id="id", rental_id="ref", amount="amount").join(named, "rental_id", "left_semi")
     loans, paid = materialize(loans), materialize(paid)
@@ -71,7 +72,8 @@ def refresh_film_report(target: str, rentals: DataFrame, payments: DataFrame, in
         new_payments.select(F.col("payment_id").alias("id"), F.col("rental_id").alias("ref"), "amount", F.lit("payment").alias("kind")),
         allowMissingColumns=True,
     )
-    last = spark.read.schema(_STORED).parquet(target).agg(F.max("batch")).first()[0]
+    # The number puts a film's corrections in order; loans and payments are looked up without it.
+    last = _stored(spark, target, "film", batch="batch").agg(F.max("batch")).first()[0]
     rows.withColumn("batch", F.lit((last or 0) + 1)).write.partitionBy("kind", "batch").mode("append").parquet(target)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans import catalog, refresh, upkeep
 from marquee.sources.tables import RentalTables
-from tables import tiny
+from tables import money, tiny, ts
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +60,30 @@ def test_report_follows_batches_in_any_order_and_repeated(spark, shop, scratch):
     assert {tuple(r) for r in refresh.film_report(spark, target).collect()} == want
     batches = spark.read.parquet(target).where("kind = 'film'").groupBy("batch").count().collect()
     assert len(batches) == 3
+
+
+def test_a_batch_is_read_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def arriving(rows, schema):
+        def seen(row):
+            read.add(1)
+            return row
+
+        return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(seen), schema)
+
+    loan = "rental_id bigint, inventory_id bigint, last_update timestamp_ntz"
+    payment = "payment_id bigint, rental_id bigint, amount decimal(5,2)"
+    copies = spark.createDataFrame([(1, 10), (2, 20)], "inventory_id bigint, film_id bigint")
+    # Loan 1 comes twice and moves to copy 2, loan 3 has no existing copy, loan 4 has no copy at all.
+    loans = [(1, 1, ts(1)), (1, 1, ts(1)), (1, 2, ts(2)), (2, 1, ts(1)), (3, 9, ts(1)), (4, None, ts(1))]
+    # Payment 2 comes twice, 3 has no amount, 4 no loan, and the loan of 5 is unknown.
+    payments = [(1, 1, money("2.50")), (2, 2, money("1.00")), (2, 2, money("1.00")), (3, 2, None), (4, None, money("9.00")), (5, 7, money("9.00"))]
+    want = {(10, 1, money("1.00")), (20, 1, money("2.50"))}
+    for _ in range(2):
+        read.value = 0
+        refresh.refresh_film_report(scratch, arriving(loans, loan), arriving(payments, payment), copies)
+        assert read.value == len(loans) + len(payments)
+        assert {tuple(r) for r in refresh.film_report(spark, scratch).collect()} == want
+    refresh.refresh_film_report(scratch, arriving([], loan), arriving([], payment), copies)
+    assert {tuple(r) for r in refresh.film_report(spark, scratch).collect()} == want
