@@ -84,7 +84,8 @@ def genre_journeys(t: RentalTables, min_share: float = 0.2) -> DataFrame:
         if frequent.isEmpty():
             return journeys
         journeys = journeys.unionByName(frequent.where(F.size("genres") > 1))
-        further = made.join(frequent, "genres", "left_semi").join(visits, "customer_id")
+        # Each of these journeys has its share of all customers, so they stay few however many customers there are.
+        further = made.join(F.broadcast(frequent), "genres", "left_semi").join(visits, "customer_id")
         made = materialize(
             further.select("customer_id", "genres", "until", F.explode("visits").alias("v"))
             .where(~F.array_contains("genres", F.col("v.genre")))

@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import math
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans import lookup, patterns
+from marquee.session import materialize
 from marquee.sources.schemas import SCHEMAS
 from marquee.sources.tables import RentalTables
 from tables import money, ts
@@ -89,6 +91,25 @@ def test_journeys_equal_trying_all_orders(spark, random_loans):
     assert all(r.share == r.customers / len(visits) for r in found)
 
 
+def test_journeys_are_not_sent_by_genre(spark, monkeypatch):
+    # Everybody rents drama, comedy, then crime; customer 2 alone goes on to war. Genre 5 has no film, and loan 1 comes twice.
+    loans = [(10 * c + g, 2 * g, c, ts(g)) for c in (2, 3, 4) for g in (1, 2, 3)] + [(24, 8, 2, ts(4)), (21, 2, 2, ts(1))]
+    genres = [(1, "Drama"), (2, "Comedy"), (3, "Crime"), (4, "War"), (5, None)]
+    shop = _shop(spark, loans, COPIES, [(g, g) for g in range(1, 5)], genres)
+    plans = []
+
+    def noted(df):
+        if "until" in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(patterns, "materialize", noted)
+    found = {tuple(r.genres): r.customers for r in patterns.genre_journeys(shop, min_share=0.5).collect()}
+    assert found == dict.fromkeys([("Drama", "Comedy"), ("Drama", "Crime"), ("Comedy", "Crime"), ("Drama", "Comedy", "Crime")], 3)
+    # Rows of customers are never sent by journey, which would put a common one into one task.
+    assert plans and not any(re.search(r"SortMergeJoin(\(skew=true\))? \[genres", plan) for plan in plans)
+
+
 def test_stretches_equal_trying_all_cuts():
     rng = np.random.default_rng(4)
 
