@@ -49,6 +49,17 @@ def test_frequent_pairs_equal_trying_all_pairs(spark, monkeypatch, block, batch)
     assert len(found) == len(want) and {tuple(sorted((r.member_1, r.member_2))): r.shared for r in found} == want
 
 
+def test_a_list_is_sent_once_to_each_task(spark):
+    # One group of 300 members, one of a single member, and an empty table.
+    df = spark.createDataFrame([(1, m) for m in range(300)] + [(2, 7)], "g long, m long")
+    lists, _ = pairs._lists(df, "g", "m", pairs.PAIRS_PER_SORTED_TASK)
+    sent = pairs._list_per_task(lists, 4).collect()
+    assert sorted(r._task for r in sent) == [0, 1, 2, 3]
+    assert 300 < sum(len(r._ids) for r in sent) <= 4 * 300
+    assert len(pairs.frequent_pairs(df, "g", "m", 1).collect()) == 300 * 299 // 2
+    assert pairs.frequent_pairs(df.limit(0), "g", "m", 1).collect() == []
+
+
 def test_customer_pairs_become_rows_only_when_frequent(spark, sf001):
     plan = cooccurrence.customer_pairs(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" in plan and "posexplode" not in plan
